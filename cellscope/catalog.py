@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 from cellscope.operators import baseline as bl
 from cellscope.operators import cohorts as co
 from cellscope.operators import frequencies as fq
+from cellscope.operators import ingest as ig
+from cellscope.operators import model as md
+from cellscope.operators import quality as ql
+from cellscope.operators import quarantine as qr
+from cellscope.operators import ranking as rk
+from cellscope.operators import reconcile as rc
+from cellscope.operators import reporting as rp
 from cellscope.operators import stats as st
-from cellscope.schema import POPULATIONS
-from cellscope.sources.tables import read_trial_tables, table_row_counts
+from cellscope.plans import load as ld
+from cellscope.plans import publish as pb
+from cellscope.plans import upsert as up
+from cellscope.plans import verify as vf
+from cellscope.plans import view as vw
+from cellscope.session import fresh_output_dir
+from cellscope.sources import results as rs
+from cellscope.sources.tables import read_sheets, read_trial_tables, table_row_counts
+from cellscope.streaming import sheet_stream as ss
 
 
 def _trial(spark: SparkSession, data_dir: str):
@@ -175,7 +189,255 @@ def approx_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arm_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.approx_arm_quantiles(_arms(spark, data_dir)).select("population", "arm", "n", "median_pct" if False else F.col("median").alias("median_pct"))
+    quantiles = st.approx_arm_quantiles(_arms(spark, data_dir))
+    return quantiles.select("population", "arm", "n", F.col("median").alias("median_pct"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["POPULATIONS"]
+def approx_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co.approx_subject_counts(_trial(spark, data_dir))
+
+
+def response_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.response_signature_model(co.response_cohort_rows(_trial(spark, data_dir)))
+
+
+# -- reporting ---------------------------------------------------------------------------
+
+
+def response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.response_rate(response_stats(spark, data_dir))
+
+
+def mean_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.mean_comparison(response_stats(spark, data_dir))
+
+
+def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.overview_metrics(summary_table(spark, data_dir), response_stats(spark, data_dir))
+
+
+def row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.row_numbers(summary_table(spark, data_dir))
+
+
+def ordered_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.ordered_results(baseline_subset(spark, data_dir))
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _trial(spark, data_dir)
+    return rp.table_preview(
+        fq.summary_table(fq.relative_frequency(tables)),
+        st.response_comparison(co.response_cohort_rows(tables)),
+        bl.baseline_subset(tables),
+    )
+
+
+def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = response_stats(spark, data_dir).withColumn("_order", rp.population_order())
+    records = rs.json_records(stats.drop("_order").withColumn("_order", rp.population_order()), ["_order"])
+    return records
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    samples = _trial(spark, data_dir).samples
+    return rk.dense_ids(samples, ["sample_id"], "ordinal")
+
+
+# -- stored-table checks ------------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.check_unique(_trial(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.check_foreign_keys(_trial(spark, data_dir))
+
+
+def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.check_domain(_trial(spark, data_dir).counts)
+
+
+# -- sheets ------------------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, data_dir: str):
+    sheets = read_sheets(spark, data_dir)
+    return sheets, ig.coerce_types(ig.csv_scan(sheets.rows))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.csv_scan(read_sheets(spark, data_dir).rows)
+
+
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.required_columns(read_sheets(spark, data_dir).files)
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lines(spark, data_dir)[1]
+
+
+def dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return ig.dedupe_first(lines, sheets.files)
+
+
+def load_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.load_projects(_lines(spark, data_dir)[1])
+
+
+def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return ig.load_patients(lines, sheets.files)
+
+
+def load_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return ig.load_samples(lines, sheets.files)
+
+
+def load_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return ig.load_cell_counts(lines, sheets.files)
+
+
+def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return ig.key_lookup(lines, sheets.files)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.check_not_null(_lines(spark, data_dir)[1])
+
+
+def sample_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.sample_conflicts(_lines(spark, data_dir)[1])
+
+
+def patient_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return ql.patient_conflicts(lines, sheets.files)
+
+
+def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ql.label_profile(ig.csv_scan(read_sheets(spark, data_dir).rows))
+
+
+def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    reasons = qr.line_reasons(lines, sheets.files).where(F.col("reason").isNotNull())
+    return ql.file_validation(sheets.files, sheets.rows, reasons)
+
+
+def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the quarantine load into a fresh folder; returns the quarantine read back."""
+    sheets = read_sheets(spark, data_dir)
+    quarantine, _ = ld.quarantine_job(spark, sheets, fresh_output_dir(spark, "quarantine-load"))
+    return quarantine
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the full load into a fresh folder; returns the violations (none = written)."""
+    sheets = read_sheets(spark, data_dir)
+    violations, _ = ld.full_refresh(spark, sheets, fresh_output_dir(spark, "full-refresh"))
+    return violations
+
+
+def canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.canonicalize(ig.csv_scan(read_sheets(spark, data_dir).rows))
+
+
+def reconstruct_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return rc.reconstruct_wide(ig.build_tables(lines, sheets.files).as_trial_tables())
+
+
+def outer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vf.roundtrip_diff(read_sheets(spark, data_dir))
+
+
+def roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.roundtrip_summary(vf.roundtrip_diff(read_sheets(spark, data_dir)))
+
+
+def mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.mismatch_rows(vf.roundtrip_diff(read_sheets(spark, data_dir)))
+
+
+def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the verification job, writing mismatches to a fresh folder when it fails."""
+    verdict, _ = vf.verify_load(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "verify-load"))
+    return verdict
+
+
+def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the accepted sheets into the stored tables, committing them to a fresh folder."""
+    sheets, lines = _lines(spark, data_dir)
+    return up.incremental_upsert(
+        spark, _trial(spark, data_dir), lines, sheets.files, fresh_output_dir(spark, "upsert")
+    )
+
+
+def stored_vs_sheet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return up.stored_vs_sheet_drift(_trial(spark, data_dir), lines, sheets.files)
+
+
+# -- published results ---------------------------------------------------------------------
+
+
+def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts, _ = pb.publish_results(spark, _trial(spark, data_dir), fresh_output_dir(spark, "publish"))
+    return counts
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pb.csv_export(spark, _trial(spark, data_dir), fresh_output_dir(spark, "csv-export"))
+
+
+def csv_export_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pb.csv_export_by_type(spark, _trial(spark, data_dir), fresh_output_dir(spark, "csv-by-type"))
+
+
+def result_scan(spark: SparkSession, data_dir: str, name: str = "summary_table") -> DataFrame:
+    """Publishes the results to a fresh folder, then reads one of them back by name."""
+    root = fresh_output_dir(spark, "results")
+    pb.publish_results(spark, _trial(spark, data_dir), root)
+    return rs.result_scan(spark, root, name)
+
+
+def results_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the results to a fresh folder, then derives every view from them."""
+    root = fresh_output_dir(spark, "results")
+    pb.publish_results(spark, _trial(spark, data_dir), root)
+    return vw.results_view_table(spark, root)
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, data_dir: str) -> ss.SheetStream:
+    root = fresh_output_dir(spark, "stream")
+    stream = ss.SheetStream(
+        spark,
+        landing=f"{data_dir.rstrip('/')}/sheet_row[s].parquet",
+        files_path=f"{data_dir.rstrip('/')}/sheet_files.parquet",
+        store_root=f"{root}/store",
+        checkpoint=f"{root}/checkpoint",
+    )
+    stream.run_available()
+    return stream
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir).read("quarantine")
+
+
+def stream_relative_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir).read("relative_frequency")
+
+
+def stream_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream(spark, data_dir).read("response_stats")

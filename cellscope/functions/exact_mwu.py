@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 from fractions import Fraction
 from math import comb
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# Python workers may not have this package installed: ship this module's
+# functions to them by value when a UDF built from them is serialised.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def u_counts(m: int, big: int, k: int) -> np.ndarray:
@@ -45,3 +51,11 @@ def exact_p_series(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
         for uu, a, b in zip(u, n1, n2)
     ]
     return pd.Series(out, dtype="float64")
+
+
+def exact_p_udf():
+    """A pandas UDF (u, n1, n2) -> exact two-sided p, NULL where an input is NULL."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    return F.pandas_udf(exact_p_series, T.DoubleType())

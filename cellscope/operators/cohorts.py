@@ -146,3 +146,15 @@ def cohort_size_by_group(tables: TrialTables) -> DataFrame:
         F.count_distinct("sample").alias("n_samples"),
         F.count_distinct(F.struct("project", "subject")).alias("n_patients"),
     )
+
+
+def approx_subject_counts(tables: TrialTables, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct subject codes per (project, baseline cohort) from HLL sketches.
+
+    With 2^14 buckets the relative error is about 0.8%; small groups stay in the
+    sketch's exact list mode.
+    """
+    cohort = baseline_samples(tables)
+    return cohort.groupBy("project", "cohort").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("subject"), lg_config_k)).alias("n_subjects")
+    )

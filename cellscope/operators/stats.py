@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.exact_mwu import exact_p_series
+from cellscope.functions.exact_mwu import exact_p_udf
 from cellscope.functions.special import erfc
 from cellscope.operators.multitest import bh_adjust, significance_flag
 from cellscope.operators.ranking import running_totals
@@ -71,9 +70,7 @@ def mann_whitney_u(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-@F.pandas_udf("double")
-def _exact_p(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
-    return exact_p_series(u, n1, n2)
+_exact_p = exact_p_udf()
 
 
 def asymptotic_p(u: Column, n1: Column, n2: Column, tie_sum: Column) -> Column:

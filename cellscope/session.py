@@ -44,11 +44,10 @@ def durable(df: DataFrame) -> DataFrame:
 
 
 def fresh_output_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """A new, unused folder for one run's outputs, under ``base`` or the shared folder."""
-    root = base or shared_dir(spark)
-    if root is None:
-        raise ValueError(
-            "No output folder given and spark.checkpoint.dir is not set; "
-            "pass an output folder on shared storage."
-        )
+    """A new, unused folder for one run's outputs.
+
+    Under ``base`` when given, else under the shared checkpoint folder, else under
+    the session's warehouse folder.
+    """
+    root = base or shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/cellscope-{job}-{uuid.uuid4().hex}"
