@@ -27,9 +27,12 @@ def csv_scan(rows: DataFrame) -> DataFrame:
     """One raw text row per distinct line, missing-value tokens turned into NULL.
 
     Fields are taken by name; an absent column is already NULL. Extra columns
-    such as ``notes`` are not carried.
+    such as ``notes`` are not carried. Copies are rare, so the lines are shuffled
+    once by their key and deduplicated there; a map-side combine would only add
+    a sort of every row for little reduction.
     """
-    distinct = rows.select(*LINE_KEY, *INPUT_COLUMNS).dropDuplicates(list(LINE_KEY))
+    keyed = rows.select(*LINE_KEY, *INPUT_COLUMNS).repartition(*LINE_KEY)
+    distinct = keyed.dropDuplicates(list(LINE_KEY))
     return distinct.select(*LINE_KEY, *[null_if_missing(F.col(c)).alias(c) for c in INPUT_COLUMNS])
 
 
@@ -153,21 +156,34 @@ def unpivot_counts(lines: DataFrame, populations: Sequence[str] = POPULATIONS) -
     ).withColumnRenamed("sample", "sample_id")
 
 
-def load_cell_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Long count rows of every line with a sample, numbered by sample, population, file order."""
-    ordered = with_file_order(lines.where(F.col("sample").isNotNull()), files)
-    long = unpivot_counts(ordered)
-    numbered = number_rows(long, ["sample_id", "population", *FILE_ORDER], "cell_count_id")
-    return numbered.select("cell_count_id", "sample_id", "population", "count")
-
+def load_cell_counts(lines: DataFrame, files: DataFrame, numbered: bool = True) -> DataFrame:
+    """Long count rows of every line with a sample, numbered by sample, population, file order.
 
-def build_tables(lines: DataFrame, files: DataFrame, cell_count_lines: DataFrame | None = None) -> BuiltTables:
+    With ``numbered=False`` cell_count_id is left NULL, for consumers that only read
+    the counts (the numbering is a full distributed sort of every count row).
+    """
+    keyed = lines.where(F.col("sample").isNotNull())
+    if not numbered:
+        long = unpivot_counts(keyed)
+        return long.select(F.lit(None).cast("long").alias("cell_count_id"), "sample_id", "population", "count")
+    long = unpivot_counts(with_file_order(keyed, files))
+    ids = number_rows(long, ["sample_id", "population", *FILE_ORDER], "cell_count_id")
+    return ids.select("cell_count_id", "sample_id", "population", "count")
+
+
+def build_tables(
+    lines: DataFrame,
+    files: DataFrame,
+    cell_count_lines: DataFrame | None = None,
+    number_counts: bool = True,
+) -> BuiltTables:
     """All four tables from typed lines; counts come from ``cell_count_lines`` when given."""
     projects = load_projects(lines)
     keys = _patient_keys(lines, files, projects)
     patients = keys.select("patient_id", "project_id", F.col("subject").alias("subject_code"), "age", "sex")
     samples = _samples_from(dedupe_first(lines, files), keys)
-    counts = load_cell_counts(cell_count_lines if cell_count_lines is not None else lines, files)
+    count_lines = cell_count_lines if cell_count_lines is not None else lines
+    counts = load_cell_counts(count_lines, files, numbered=number_counts)
     return BuiltTables(projects, patients, samples, counts)
 
 

@@ -1,0 +1,77 @@
+-- Benjamini-Hochberg q over the populations' non-NULL p.
+WITH f AS (
+  SELECT s.sample_id AS sample, c.population, c.count, s.condition, s.treatment, s.response, s.sample_type
+  FROM trial_counts c
+  JOIN trial_samples s ON s.sample_id = c.sample_id
+  JOIN trial_patients pa ON pa.patient_id = s.patient_id
+  JOIN trial_projects pr ON pr.project_id = pa.project_id
+),
+t AS (SELECT sample, SUM(count) AS total_count FROM f GROUP BY sample),
+arms AS (
+  SELECT f.population, lower(f.response) AS arm,
+         CAST(f.count AS DOUBLE) / NULLIF(t.total_count, 0) * 100 AS percentage
+  FROM f JOIN t USING (sample)
+  WHERE lower(f.condition) = 'melanoma' AND lower(f.treatment) = 'miraclib'
+    AND upper(f.sample_type) = 'PBMC' AND lower(f.response) IN ('yes', 'no')
+    AND f.population IN ('b_cell', 'cd8_t_cell', 'cd4_t_cell', 'nk_cell', 'monocyte')
+    AND CAST(f.count AS DOUBLE) / NULLIF(t.total_count, 0) IS NOT NULL
+),
+ranked AS (
+  SELECT population, arm, percentage,
+         rank() OVER w + (COUNT(*) OVER (PARTITION BY population, percentage) - 1) / 2.0 AS avg_rank
+  FROM arms WINDOW w AS (PARTITION BY population ORDER BY percentage)
+),
+ties AS (
+  SELECT population, SUM(CAST(t AS DOUBLE) * t * t - t) AS tie_sum
+  FROM (SELECT population, percentage, COUNT(*) AS t FROM arms GROUP BY ALL) GROUP BY population
+),
+u AS (
+  SELECT population, COUNT(*) FILTER (WHERE arm = 'yes') AS n1, COUNT(*) FILTER (WHERE arm = 'no') AS n2,
+         SUM(avg_rank) FILTER (WHERE arm = 'yes') - COUNT(*) FILTER (WHERE arm = 'yes') * (COUNT(*) FILTER (WHERE arm = 'yes') + 1) / 2.0 AS u
+  FROM ranked GROUP BY population
+),
+z AS (
+  SELECT u.population, u.n1, u.n2, u.u, ties.tie_sum,
+         sqrt(u.n1 * u.n2 / 12.0 * ((u.n1 + u.n2 + 1) - ties.tie_sum / ((u.n1 + u.n2) * (u.n1 + u.n2 - 1.0)))) AS sigma
+  FROM u JOIN ties USING (population) WHERE u.n1 > 0 AND u.n2 > 0
+),
+zx AS (SELECT *, CASE WHEN sigma > 0 THEN (abs(u - n1 * n2 / 2.0) - 0.5) / sigma / sqrt(2) END AS x FROM z),
+-- erfc(x) by its power series (absolute error below 1e-14 for 0 < x <= 6).
+p AS (
+  SELECT population, n1, n2, u, tie_sum,
+         CASE WHEN least(n1, n2) <= 8 AND tie_sum = 0 THEN 'exact' ELSE 'asymptotic' END AS method,
+         CASE WHEN x IS NULL THEN 1.0
+              WHEN x <= 0 THEN 1.0
+              WHEN x > 6 THEN 0.0
+              ELSE least(1.0, greatest(0.0, 1 - list_sum([exp(-x*x + (2*k+1)*ln(x) - lgamma(k+1.5)) FOR k IN range(0, 150)])))
+         END AS p_asymptotic
+  FROM zx
+),
+pops AS (SELECT * FROM (VALUES ('b_cell', 1), ('cd8_t_cell', 2), ('cd4_t_cell', 3), ('nk_cell', 4), ('monocyte', 5)) v(population, ord)),
+summ AS (
+  SELECT population,
+         AVG(percentage) FILTER (WHERE arm = 'yes') AS responders_mean_pct,
+         AVG(percentage) FILTER (WHERE arm = 'no') AS non_responders_mean_pct,
+         MEDIAN(percentage) FILTER (WHERE arm = 'yes') AS responders_median_pct,
+         MEDIAN(percentage) FILTER (WHERE arm = 'no') AS non_responders_median_pct,
+         COUNT(*) FILTER (WHERE arm = 'yes') AS n_responders,
+         COUNT(*) FILTER (WHERE arm = 'no') AS n_non_responders
+  FROM arms GROUP BY population
+),
+joined AS (
+  SELECT pops.population, pops.ord, summ.responders_mean_pct, summ.non_responders_mean_pct,
+         summ.responders_median_pct, summ.non_responders_median_pct, p.u AS mannwhitney_u, p.p_asymptotic AS p_value,
+         coalesce(summ.n_responders, 0) AS n_responders, coalesce(summ.n_non_responders, 0) AS n_non_responders
+  FROM pops LEFT JOIN summ USING (population) LEFT JOIN p USING (population)
+),
+bh AS (
+  SELECT *, CASE WHEN p_value IS NOT NULL THEN least(1.0, MIN(p_value * m / rk) OVER (ORDER BY p_value DESC NULLS FIRST, ord DESC ROWS UNBOUNDED PRECEDING)) END AS p_adjusted_bh
+  FROM (SELECT *, row_number() OVER (ORDER BY p_value NULLS LAST, ord) AS rk, COUNT(p_value) OVER () AS m FROM joined)
+),
+stats AS (
+  SELECT population, ord, responders_mean_pct, non_responders_mean_pct, responders_median_pct, non_responders_median_pct,
+         mannwhitney_u, p_value, n_responders, n_non_responders, p_adjusted_bh,
+         coalesce(p_adjusted_bh < 0.05, false) AS significant_0_05
+  FROM bh
+)
+SELECT population, p_value AS p, p_adjusted_bh AS q FROM stats

@@ -1,0 +1,29 @@
+-- Quartiles (linear interpolation) and whiskers per population and arm.
+WITH f AS (
+  SELECT s.sample_id AS sample, c.population, c.count, s.condition, s.treatment, s.response, s.sample_type
+  FROM trial_counts c
+  JOIN trial_samples s ON s.sample_id = c.sample_id
+  JOIN trial_patients pa ON pa.patient_id = s.patient_id
+  JOIN trial_projects pr ON pr.project_id = pa.project_id
+),
+t AS (SELECT sample, SUM(count) AS total_count FROM f GROUP BY sample),
+arms AS (
+  SELECT f.population, lower(f.response) AS arm,
+         CAST(f.count AS DOUBLE) / NULLIF(t.total_count, 0) * 100 AS percentage
+  FROM f JOIN t USING (sample)
+  WHERE lower(f.condition) = 'melanoma' AND lower(f.treatment) = 'miraclib'
+    AND upper(f.sample_type) = 'PBMC' AND lower(f.response) IN ('yes', 'no')
+    AND f.population IN ('b_cell', 'cd8_t_cell', 'cd4_t_cell', 'nk_cell', 'monocyte')
+    AND CAST(f.count AS DOUBLE) / NULLIF(t.total_count, 0) IS NOT NULL
+),
+q AS (
+  SELECT population, arm, COUNT(*) AS n, quantile_cont(percentage, 0.25) AS q1, quantile_cont(percentage, 0.5) AS median,
+         quantile_cont(percentage, 0.75) AS q3
+  FROM arms GROUP BY population, arm
+)
+SELECT q.population, q.arm, q.n,
+       least(MIN(a.percentage) FILTER (WHERE a.percentage >= q.q1 - 1.5 * (q.q3 - q.q1)), q.q1) AS whisker_low,
+       q.q1, q.median, q.q3,
+       greatest(MAX(a.percentage) FILTER (WHERE a.percentage <= q.q3 + 1.5 * (q.q3 - q.q1)), q.q3) AS whisker_high
+FROM q JOIN arms a USING (population, arm)
+GROUP BY q.population, q.arm, q.n, q.q1, q.median, q.q3

@@ -1,0 +1,7 @@
+-- Case-folded labels per analysis row, white space kept.
+SELECT c.cell_count_id, lower(s.condition) AS condition, lower(s.treatment) AS treatment,
+       lower(s.response) AS response, lower(pa.sex) AS sex, upper(s.sample_type) AS sample_type
+FROM trial_counts c
+JOIN trial_samples s ON s.sample_id = c.sample_id
+JOIN trial_patients pa ON pa.patient_id = s.patient_id
+JOIN trial_projects pr ON pr.project_id = pa.project_id

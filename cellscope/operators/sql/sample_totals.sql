@@ -1,0 +1,7 @@
+-- Sum of all counts per sample of the analysis frame.
+SELECT s.sample_id AS sample, CAST(SUM(c.count) AS BIGINT) AS total_count
+FROM trial_counts c
+JOIN trial_samples s ON s.sample_id = c.sample_id
+JOIN trial_patients pa ON pa.patient_id = s.patient_id
+JOIN trial_projects pr ON pr.project_id = pa.project_id
+GROUP BY s.sample_id

@@ -36,9 +36,13 @@ def durable(df: DataFrame) -> DataFrame:
     survives executor loss and cuts the lineage). Without one the rows are
     persisted memory-and-disk; a lost block is recomputed deterministically.
     """
-    if _ensure_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _ensure_checkpoint_dir(df.sparkSession):
+        # Persisting first lets the checkpoint write reuse the computed rows
+        # instead of evaluating the plan a second time.
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
     kept.count()
     return kept
 
