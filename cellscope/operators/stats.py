@@ -46,28 +46,42 @@ def value_ranks(arms: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def mann_whitney_u(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Per group: n1, n2, the responder U (average ranks for ties) and T = sum(t^3 - t).
+def group_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Everything the tests and arm summaries need, per group, in one aggregation pass.
 
-    Twice the rank sum is accumulated as an exact long; only U itself is halved.
+    n1, n2, twice the responder rank sum (an exact long), the tie term, the arm
+    sums and the values at the order-statistic positions of each quartile. The
+    result has one row per group and is materialised, so later steps plan over a
+    small leaf instead of the whole ranking lineage.
     """
+    from cellscope.session import durable
+
     group = list(group_cols)
     t = F.col("c1") + F.col("c2")
     twice_rank = F.lit(2) * (F.col("cum1") + F.col("cum2")) - t + F.lit(1)
-    agg = ranks.groupBy(*group).agg(
-        F.first("cum1_total").alias("n1"),
-        F.first("cum2_total").alias("n2"),
+    aggs = [
         F.sum(F.col("c1") * twice_rank).alias("_twice_r1"),
         F.sum(F.pow(t.cast("double"), 3) - t.cast("double")).alias("tie_sum"),
-    )
+    ]
+    for _, arm in ARMS:
+        n = F.col(f"cum{arm}_total")
+        aggs += [F.first(n).alias(f"n{arm}"), F.sum(f"s{arm}").alias(f"sum_{arm}")]
+        for name, prob in BOX_QUANTILES:
+            pos = F.lit(prob) * (n - F.lit(1)).cast("double")
+            aggs += [
+                _order_stat(arm, F.floor(pos)).alias(f"{name}_lo_{arm}"),
+                _order_stat(arm, F.ceil(pos)).alias(f"{name}_hi_{arm}"),
+            ]
+    summary = ranks.groupBy(*group).agg(*aggs)
     n1 = F.col("n1")
-    return agg.select(
-        *group,
-        "n1",
-        "n2",
-        ((F.col("_twice_r1") - n1 * (n1 + F.lit(1))) / F.lit(2.0)).alias("u"),
-        "tie_sum",
-    )
+    summary = summary.withColumn("u", (F.col("_twice_r1") - n1 * (n1 + F.lit(1))) / F.lit(2.0))
+    return durable(summary)
+
+
+def mann_whitney_u(ranks: DataFrame, group_cols: Sequence[str], summary: DataFrame | None = None) -> DataFrame:
+    """Per group: n1, n2, the responder U (average ranks for ties) and T = sum(t^3 - t)."""
+    summary = summary if summary is not None else group_summary(ranks, group_cols)
+    return summary.select(*group_cols, "n1", "n2", "u", "tie_sum")
 
 
 _exact_p = exact_p_udf()
@@ -84,9 +98,11 @@ def asymptotic_p(u: Column, n1: Column, n2: Column, tie_sum: Column) -> Column:
     return F.when(u.isNull(), None).when(~(sigma > 0), F.lit(1.0)).otherwise(F.least(F.lit(1.0), tail))
 
 
-def mann_whitney_tests(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def mann_whitney_tests(
+    ranks: DataFrame, group_cols: Sequence[str], summary: DataFrame | None = None
+) -> DataFrame:
     """Per group with both arms non-empty: n1, n2, u, tie_sum, method, p_asymptotic, p_exact, p."""
-    u_table = mann_whitney_u(ranks, group_cols).where((F.col("n1") > 0) & (F.col("n2") > 0))
+    u_table = mann_whitney_u(ranks, group_cols, summary).where((F.col("n1") > 0) & (F.col("n2") > 0))
     exact = (F.least("n1", "n2") <= EXACT_LIMIT) & (F.col("tie_sum") == 0)
     with_method = u_table.withColumn("method", F.when(exact, "exact").otherwise("asymptotic"))
     masked = F.col("method") == "exact"
@@ -114,23 +130,13 @@ def _lerp(low: Column, high: Column, frac: Column) -> Column:
     return F.when(frac >= 0.5, high - diff * (F.lit(1.0) - frac)).otherwise(low + diff * frac)
 
 
-def arm_quantiles(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def arm_quantiles(ranks: DataFrame, group_cols: Sequence[str], summary: DataFrame | None = None) -> DataFrame:
     """Per (group, arm) with n > 0: n, mean_pct, median_pct (mean of the middle pair), q1, median, q3."""
     group = list(group_cols)
-    aggs = []
-    for _, arm in ARMS:
-        n = F.col(f"cum{arm}_total")
-        aggs += [F.first(n).alias(f"n_{arm}"), F.sum(f"s{arm}").alias(f"sum_{arm}")]
-        for name, prob in BOX_QUANTILES:
-            pos = F.lit(prob) * (n - F.lit(1)).cast("double")
-            aggs += [
-                _order_stat(arm, F.floor(pos)).alias(f"{name}_lo_{arm}"),
-                _order_stat(arm, F.ceil(pos)).alias(f"{name}_hi_{arm}"),
-            ]
-    wide = ranks.groupBy(*group).agg(*aggs)
+    wide = summary if summary is not None else group_summary(ranks, group)
     per_arm = []
     for label, arm in ARMS:
-        n = F.col(f"n_{arm}")
+        n = F.col(f"n{arm}")
         cols = [*group, F.lit(label).alias("arm"), n.alias("n"), (F.col(f"sum_{arm}") / n).alias("mean_pct")]
         cols.append(
             ((F.col(f"median_lo_{arm}") + F.col(f"median_hi_{arm}")) / F.lit(2.0)).alias("median_pct")
@@ -263,8 +269,9 @@ def comparison_parts(
     split = list(split_cols)
     group = [*split, "population"]
     ranks = value_ranks(arms, group)
-    summary = arm_quantiles(ranks, group)
-    tests = mann_whitney_tests(ranks, group)
+    totals = group_summary(ranks, group)
+    summary = arm_quantiles(ranks, group, totals)
+    tests = mann_whitney_tests(ranks, group, totals)
     yes = summary.where(F.col("arm") == YES).select(
         *group,
         F.col("mean_pct").alias("responders_mean_pct"),
