@@ -351,7 +351,7 @@ def canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstruct_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets, lines = _lines(spark, data_dir)
-    return rc.reconstruct_wide(ig.build_tables(lines, sheets.files).as_trial_tables())
+    return rc.reconstruct_from_lines(lines, sheets.files)
 
 
 def outer_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellscope.operators.ingest import BuiltTables, build_tables, dedupe_first, required_columns
+from cellscope.functions.numbers import non_numeric, truncated_long
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, REQUIRED_VALUES
 
 REASONS = ("missing_column", "missing_value", "non_numeric", "conflicting_sample")
@@ -81,16 +82,22 @@ def full_refresh_violations(lines: DataFrame, files: DataFrame, scanned: DataFra
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("missing_column").alias("rule"), "column_name", "n")
     )
-    nulls = lines.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_VALUES]).unpivot(
-        [], list(REQUIRED_VALUES), "column_name", "n"
+    # NULL and non-numeric counts for every column in a single pass over the lines.
+    typed_and_raw = scanned.select(
+        *[F.col(c) for c in REQUIRED_VALUES if c not in NUMERIC_FIELDS],
+        *[truncated_long(F.col(c)).alias(c) for c in NUMERIC_FIELDS],
+        *[F.coalesce(non_numeric(F.col(c)), F.lit(False)).alias(f"_bad_{c}") for c in NUMERIC_FIELDS],
+    )
+    totals = typed_and_raw.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in REQUIRED_VALUES],
+        *[F.count_if(F.col(f"_bad_{c}")).alias(f"non_numeric|{c}") for c in NUMERIC_FIELDS],
+    )
+    stacked = totals.unpivot([], totals.columns, "_rule_column", "n")
+    per_column = stacked.select(
+        F.split_part(F.col("_rule_column"), F.lit("|"), F.lit(1)).alias("rule"),
+        F.split_part(F.col("_rule_column"), F.lit("|"), F.lit(2)).alias("column_name"),
+        "n",
     )
-    not_null = nulls.select(F.lit("not_null").alias("rule"), "column_name", "n")
-    from cellscope.functions.numbers import non_numeric
-
-    bad = scanned.agg(
-        *[F.count_if(F.coalesce(non_numeric(F.col(c)), F.lit(False))).alias(c) for c in NUMERIC_FIELDS]
-    ).unpivot([], list(NUMERIC_FIELDS), "column_name", "n")
-    non_numeric_rows = bad.select(F.lit("non_numeric").alias("rule"), "column_name", "n")
     duplicate = (
         lines.where(F.col("sample").isNotNull())
         .groupBy("sample")
@@ -99,5 +106,5 @@ def full_refresh_violations(lines: DataFrame, files: DataFrame, scanned: DataFra
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("duplicate_sample").alias("rule"), F.lit("sample").alias("column_name"), "n")
     )
-    out = missing_column.unionByName(not_null).unionByName(non_numeric_rows).unionByName(duplicate)
+    out = missing_column.unionByName(per_column).unionByName(duplicate)
     return out.select("rule", "column_name", F.col("n").cast("long").alias("n")).where(F.col("n") > 0)
