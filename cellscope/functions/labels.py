@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cellscope.schema import MISSING_TOKENS
 
-# Java regex white space: space, tab, newline, vertical tab, form feed, return.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from label edges: space, tab, newline, vertical tab, form feed, return.
+_EDGE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def null_if_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
@@ -28,7 +28,7 @@ def fold_upper(col: Column) -> Column:
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_EDGE_SPACE))
 
 
 def display_label(col: Column) -> Column:
