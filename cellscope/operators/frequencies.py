@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.sources.tables import TrialTables
@@ -70,11 +70,14 @@ def sample_totals(frame: DataFrame) -> DataFrame:
 def attach_totals(frame: DataFrame) -> DataFrame:
     """Every frame row with its sample's total count.
 
-    Totals are aggregated (map-side combine) and joined back on the sample key,
-    which the frame is already partitioned by after the count join; a hot sample
-    is split by adaptive skew-join handling rather than landing in one window task.
+    A sum over a window partitioned by sample. The count rows reach this step
+    hash-partitioned by sample from their join with the sample dimension, so the
+    window adds no shuffle and the counts are read once; an aggregate joined back
+    would scan and shuffle the counts and the dimension chain a second time. A
+    sample's rows are bounded by its populations times its repeated lines.
     """
-    return frame.join(sample_totals(frame), "sample", "inner")
+    by_sample = Window.partitionBy("sample")
+    return frame.withColumn("total_count", F.sum("count").over(by_sample).cast("long"))
 
 
 def with_percentage(frame_with_totals: DataFrame) -> DataFrame:
