@@ -55,3 +55,10 @@ def fresh_output_dir(spark: SparkSession, job: str, base: str | None = None) ->
     """
     root = base or shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/cellscope-{job}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The rows of ``df``, written once to a new shared folder and read back from there."""
+    folder = fresh_output_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
