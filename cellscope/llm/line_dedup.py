@@ -31,11 +31,11 @@ LINE_ENDS = (
 
 def page_text(html: Column) -> Column:
     """The readable text of a web page, one block element a line."""
-    text = F.regexp_replace(F.regexp_replace(html, UNSEEN, " "), r"\s+", " ")
+    text = F.regexp_replace(F.regexp_replace(html, UNSEEN, " "), r"[\t\r\n\f]+", " ")
     text = F.regexp_replace(F.regexp_replace(text, LINE_ENDS, "\n"), r"<[^>]*>", "")
     for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.btrim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
+    return F.btrim(F.regexp_replace(text, r"\n[ \n]+", "\n"), F.lit(" \n"))
 
 
 def host_of(url: Column) -> Column:

@@ -19,6 +19,7 @@ from cellscope.llm import (
     suffix_dedup,
     vector_search,
 )
+from cellscope.session import written
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,7 +36,8 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages").select(
         "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.page_text(F.col("html")).alias("text")
     )
-    return line_dedup.drop_boilerplate(pages, "host")
+    # The texts are read three times; taking them out of the markup is the costly part.
+    return line_dedup.drop_boilerplate(written(pages, "page-texts"), "host")
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
