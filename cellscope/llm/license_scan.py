@@ -128,7 +128,8 @@ def find_licenses(df: DataFrame, templates: DataFrame, id_col: str = "doc_id", t
     passage = F.slice("words", start + 1, 2 * F.col("length") + SHINGLE_WORDS + WINDOW_SHINGLES)
     shared = F.size(F.array_intersect("notice", _shingles(passage)))
     return (
-        met.join(texts, "_id")
+        met.join(df.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")), "_id")
+        .withColumn("words", _words(F.col("_text")))
         .select("_id", "license", "at", (shared / F.size("notice")).alias("contained"))
         .where(F.col("contained") >= LEAST_CONTAINED)
         .withColumn("_place", F.rank().over(Window.partitionBy("_id", "at").orderBy(F.desc("contained"))))
