@@ -124,13 +124,19 @@ def find_licenses(df: DataFrame, templates: DataFrame, id_col: str = "doc_id", t
     texts = df.select(F.col(id_col).alias("_id"), _words(F.coalesce(F.col(text), F.lit(""))).alias("words"))
     # The templates are a fixed list of short notices, so they are safe to broadcast.
     met = _bands(texts, STRIDE).join(F.broadcast(known), "band").drop("band").distinct()
-    start = F.greatest(F.col("at") - F.col("length"), F.lit(0))
-    passage = F.slice("words", start + 1, 2 * F.col("length") + SHINGLE_WORDS + WINDOW_SHINGLES)
-    shared = F.size(F.array_intersect("notice", _shingles(passage)))
+    # All candidates of a text in one row, so that its words are found once.
+    met = met.groupBy("_id").agg(F.collect_list(F.struct("license", "notice", "length", "at")).alias("met"))
+    near = met.join(df.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")), "_id")
+    near = near.select("_id", "met", _words(F.col("_text")).alias("words"))
+
+    def judged(c: Column) -> Column:
+        start = F.greatest(c["at"] - c["length"], F.lit(0))
+        passage = F.slice("words", start + 1, 2 * c["length"] + SHINGLE_WORDS + WINDOW_SHINGLES)
+        shared = F.size(F.array_intersect(c["notice"], _shingles(passage)))
+        return F.struct(c["license"].alias("license"), c["at"].alias("at"), (shared / F.size(c["notice"])).alias("contained"))
+
     return (
-        met.join(df.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")), "_id")
-        .withColumn("words", _words(F.col("_text")))
-        .select("_id", "license", "at", (shared / F.size("notice")).alias("contained"))
+        near.select("_id", F.inline(F.transform("met", judged)))
         .where(F.col("contained") >= LEAST_CONTAINED)
         .withColumn("_place", F.rank().over(Window.partitionBy("_id", "at").orderBy(F.desc("contained"))))
         .where("_place = 1")
