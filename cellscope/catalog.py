@@ -234,9 +234,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = response_stats(spark, data_dir).withColumn("_order", rp.population_order())
-    records = rs.json_records(stats.drop("_order").withColumn("_order", rp.population_order()), ["_order"])
-    return records
+    return rs.json_records(response_stats(spark, data_dir), [rp.population_order()])
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,8 +365,10 @@ def mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the verification job, writing mismatches to a fresh folder when it fails."""
-    verdict, _ = vf.verify_load(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "verify-load"))
+    """Loads the sheets into fresh tables and verifies what was written."""
+    sheets, lines = _lines(spark, data_dir)
+    built = vf.load_tables(spark, lines, sheets.files, fresh_output_dir(spark, "verify-tables"))
+    verdict, _ = vf.verify_load(spark, sheets, built, fresh_output_dir(spark, "verify-load"))
     return verdict
 
 

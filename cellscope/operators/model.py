@@ -21,17 +21,20 @@ def sample_features(cohort_rows: DataFrame, populations: Sequence[str] = POPULAT
 
     A population the sample lacks, or a sample whose total is 0, contributes 0.0.
     """
-    wide = cohort_rows.groupBy("sample", "response").agg(
+    wide = cohort_rows.groupBy("project", "subject", "sample", "response").agg(
         *[F.max(F.when(F.col("population") == p, F.col("percentage"))).alias(p) for p in populations]
     )
     return wide.select(
-        "sample", "response", *[F.coalesce(F.col(p), F.lit(0.0)).alias(p) for p in populations]
+        "project", "subject", "sample", "response", *[F.coalesce(F.col(p), F.lit(0.0)).alias(p) for p in populations]
     )
 
 
-def holdout_split(sample_col: str = "sample"):
-    """'test' for a stable hash bucket of sample ids, 'train' for the rest."""
-    bucket = F.pmod(F.xxhash64(F.col(sample_col)), F.lit(HOLDOUT_BUCKETS))
+def holdout_split(*patient_cols: str):
+    """'test' for a stable hash bucket of patients, 'train' for the rest.
+
+    All visits of a patient fall on one side, so that the test says something about new patients.
+    """
+    bucket = F.pmod(F.xxhash64(*(patient_cols or ("project", "subject"))), F.lit(HOLDOUT_BUCKETS))
     return F.when(bucket == 0, F.lit("test")).otherwise(F.lit("train"))
 
 

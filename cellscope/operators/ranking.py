@@ -78,7 +78,9 @@ def running_totals(
         ],
         *[F.sum(f"_tot_{name}").over(everything).alias(f"_all_{name}") for name in weight_exprs],
     )
-    joined = local.join(offsets, on=[_SLICE, *group], how="inner")
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in [_SLICE, *group]})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group]  # NULL is a group too
+    joined = local.join(offsets, [F.col(_SLICE) == F.col(f"_of_{_SLICE}"), *same])
     outputs = [(F.col(f"_off_{name}") + F.col(f"_loc_{name}")).alias(name) for name in weight_exprs]
     if with_group_totals:
         outputs += [F.col(f"_all_{name}").alias(f"{name}_total") for name in weight_exprs]
@@ -97,7 +99,21 @@ def number_rows(
 
     The order must be unique; the numbering then has no gaps or repeats.
     """
-    return running_totals(df, group_cols, order_cols, {name: F.lit(1)}, num_slices)
+    if group_cols:
+        return running_totals(df, group_cols, order_cols, {name: F.lit(1)}, num_slices)
+    # Sorted slices number their own rows; only the slice sizes are needed besides.
+    order = _as_columns(order_cols)
+    slices = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = durable(
+        df.repartitionByRange(slices, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    )
+    # monotonically_increasing_id holds the slice above bit 33 and the row in the slice below.
+    placed = placed.withColumn(_SLICE, F.shiftright("_at", 33))
+    earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(_SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    row = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(offsets, _SLICE).select(*df.columns, (F.col("_before") + row + 1).alias(name))
 
 
 def dense_ids(

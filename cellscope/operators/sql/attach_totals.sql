@@ -1,11 +1,5 @@
 -- Each analysis row's key, sample, population, count and its sample's total.
-WITH f AS (
-  SELECT c.cell_count_id, s.sample_id AS sample, c.population, c.count
-  FROM trial_counts c
-  JOIN trial_samples s ON s.sample_id = c.sample_id
-  JOIN trial_patients pa ON pa.patient_id = s.patient_id
-  JOIN trial_projects pr ON pr.project_id = pa.project_id
-)
+WITH f AS (SELECT * FROM {measurement})
 SELECT cell_count_id, sample, population, count,
        CAST(SUM(count) OVER (PARTITION BY sample) AS BIGINT) AS total_count
 FROM f

@@ -1,12 +1,5 @@
 -- Cohort values of the five populations with a percentage, tagged by arm.
-WITH f AS (
-  SELECT c.cell_count_id, s.sample_id AS sample, c.population, c.count, s.condition, s.treatment,
-         s.response, s.sample_type
-  FROM trial_counts c
-  JOIN trial_samples s ON s.sample_id = c.sample_id
-  JOIN trial_patients pa ON pa.patient_id = s.patient_id
-  JOIN trial_projects pr ON pr.project_id = pa.project_id
-),
+WITH f AS (SELECT * FROM {measurement}),
 t AS (SELECT sample, SUM(count) AS total_count FROM f GROUP BY sample),
 r AS (
   SELECT f.cell_count_id, f.population, lower(f.response) AS arm,

@@ -26,6 +26,9 @@ ARMS = ((YES, "1"), (NO, "2"))
 BOX_QUANTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 EXACT_LIMIT = 8
 
+# Whole numbers whose products and sums stay exact.
+WHOLE = "decimal(18,0)"
+
 
 def value_ranks(arms: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """One row per (group, distinct value) with per-arm counts, sums and running counts.
@@ -60,7 +63,8 @@ def group_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     t = F.col("c1") + F.col("c2")
     twice_rank = F.lit(2) * (F.col("cum1") + F.col("cum2")) - t + F.lit(1)
     aggs = [
-        F.sum(F.col("c1") * twice_rank).alias("_twice_r1"),
+        # A long would overflow from a few billion values on.
+        F.sum(F.col("c1").cast(WHOLE) * twice_rank.cast(WHOLE)).alias("_twice_r1"),
         F.sum(F.pow(t.cast("double"), 3) - t.cast("double")).alias("tie_sum"),
     ]
     for _, arm in ARMS:
@@ -74,7 +78,8 @@ def group_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
             ]
     summary = ranks.groupBy(*group).agg(*aggs)
     n1 = F.col("n1")
-    summary = summary.withColumn("u", (F.col("_twice_r1") - n1 * (n1 + F.lit(1))) / F.lit(2.0))
+    least = n1.cast(WHOLE) * (n1 + F.lit(1)).cast(WHOLE)
+    summary = summary.withColumn("u", (F.col("_twice_r1") - least).cast("double") / F.lit(2.0))
     return durable(summary)
 
 

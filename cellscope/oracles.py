@@ -58,8 +58,13 @@ ORACLE_FILES: dict[str, str] = {
 }
 
 
+MEASUREMENT = (_HERE / "operators/sql/measurement.sql").read_text(encoding="utf-8")
+
+
 def load(relative: str) -> str:
-    return (_HERE / relative).read_text(encoding="utf-8")
+    """A statement, with ``{measurement}`` standing for the joined count rows."""
+    text = (_HERE / relative).read_text(encoding="utf-8")
+    return text.replace("{measurement}", f"(\n{MEASUREMENT}) AS measurement")
 
 
 ORACLE_SQL: dict[str, str] = {name: load(path) for name, path in ORACLE_FILES.items()}

@@ -116,7 +116,10 @@ def merge_tables(tables: TrialTables, accepted: DataFrame, files: DataFrame) ->
     )
     patients = tables.patients.unionByName(added_patients)
 
-    link = patients.join(projects, "project_id").select("project_code", "subject_code", "patient_id")
+    # A stored (project, subject) pair may repeat; its samples go to the smallest patient id.
+    link = patients.join(projects, "project_id").groupBy("project_code", "subject_code").agg(
+        F.min("patient_id").alias("patient_id")
+    )
     sheet_samples = sheet.join(link, ["project_code", "subject_code"], "left").select(
         "sample_id", "patient_id", *LABEL_FIELDS, "time_from_treatment_start"
     )

@@ -46,14 +46,21 @@ def _path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _read_checked(spark: SparkSession, path: str, schema) -> DataFrame:
+    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_trial_tables(spark: SparkSession, data_dir: str, prefix: str = "trial_") -> TrialTables:
     """Read the four stored tables ``{prefix}{projects,patients,samples,counts}``.
 
-    Each table is read with its fixed schema, so a file whose columns do not
-    match fails at read time rather than later in a join.
+    Each table is read with its fixed schema; a column that a file lacks is an error,
+    since Spark would fill it with NULL.
     """
     frames = {
-        name: spark.read.schema(_STORED_SCHEMAS[name]).parquet(_path(data_dir, prefix + name))
+        name: _read_checked(spark, _path(data_dir, prefix + name), _STORED_SCHEMAS[name])
         for name in STORED_TABLE_NAMES
     }
     return TrialTables(**frames)

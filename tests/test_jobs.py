@@ -1,10 +1,17 @@
 """Load, publish and read-back jobs writing to fresh folders."""
 
+import json
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from cellscope.plans import load as ld
+from cellscope import catalog
+from cellscope.operators.ingest import coerce_types, csv_scan
 from cellscope.plans import publish as pb
+from cellscope.plans import verify as vf
+from cellscope.plans.upsert import accepted_lines, merge_tables
 from cellscope.sources.results import json_records, result_scan
 from cellscope.sources.store import latest_version
 from cellscope.sources.tables import read_built_tables
@@ -57,3 +64,42 @@ def test_json_records_have_explicit_nulls(spark):
     frame = spark.createDataFrame([(1, None, True), (2, 1.5, False)], "k long, x double, b boolean")
     records = [r["record"] for r in json_records(frame, ["k"]).orderBy("row").collect()]
     assert records == ['{"row":1,"k":1,"x":null,"b":true}', '{"row":2,"k":2,"x":1.5,"b":false}']
+
+
+def test_publishing_works_after_an_export_by_type(spark, scratch):
+    for run in ("a", "b"):
+        pb.csv_export_by_type(spark, hand_tables(spark), f"{scratch}/{run}")
+    pb.publish_results(spark, hand_tables(spark), f"{scratch}/c")
+    assert result_scan(spark, f"{scratch}/c", "baseline_subset_pbmc").count() == 5
+    assert result_scan(spark, f"{scratch}/c", "baseline_subset_wb").count() == 1
+
+
+def test_verification_joins_the_stored_tables_by_id(spark, scratch):
+    sheets = hand_sheets(spark)
+    built = vf.load_tables(spark, coerce_types(csv_scan(sheets.rows)), sheets.files, f"{scratch}/tables")
+    verdict, mismatches = vf.verify_load(spark, sheets, built)
+    assert verdict.first()["passed"] and mismatches.count() == 0
+    wrong = F.when(F.col("sample_id") == "s01", F.col("patient_id") % 8 + 1).otherwise(F.col("patient_id"))
+    moved = built._replace(samples=built.samples.withColumn("patient_id", wrong))
+    verdict, mismatches = vf.verify_load(spark, sheets, moved)
+    assert not verdict.first()["passed"]
+    assert sorted((r["side"], r["sample"]) for r in mismatches.collect()) == [("rebuilt", "s01"), ("source", "s01")]
+
+
+def test_upsert_keeps_samples_unique_with_a_repeated_patient(spark):
+    sheets, stored = hand_sheets(spark), hand_tables(spark)
+    again = stored.patients.withColumn("patient_id", F.col("patient_id") + 1000)
+    merged = merge_tables(
+        stored._replace(patients=stored.patients.union(again)),
+        accepted_lines(coerce_types(csv_scan(sheets.rows)), sheets.files),
+        sheets.files,
+    )
+    assert merged.samples.count() == merged.samples.select("sample_id").distinct().count() == 9
+
+
+def test_registered_json_records_hold_only_the_result(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    records = [json.loads(r["record"]) for r in catalog.json_records(spark, data).orderBy("row").collect()]
+    columns = catalog.response_stats(spark, data).columns
+    assert [list(r) for r in records] == [["row", *columns]] * 5
+    assert [r["row"] for r in records] == [1, 2, 3, 4, 5]
