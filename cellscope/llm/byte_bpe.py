@@ -223,6 +223,10 @@ def decode(df: DataFrame, rank_path: str, ids: str = "ids", decoded: str = "deco
     @F.arrow_udf(T.BinaryType())
     def token_text(rows: pa.Array) -> pa.Array:
         encoder = encoder_for(ranks.value)
-        return pa.array([encoder.decode(r.as_py() or ()) for r in rows], pa.binary())
+        # Numbers leave Arrow all at once: one list a row costs more than decoding it.
+        sizes = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ids = rows.flatten().to_numpy().tolist()
+        ends = np.cumsum(sizes).tolist()
+        return pa.array([encoder.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())
 
     return df.withColumn(decoded, token_text(F.col(ids)))
