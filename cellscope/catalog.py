@@ -336,6 +336,11 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def loaded_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the sheets into a fresh folder and compares responders in the tables written there."""
+    return ld.load_and_compare(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "load-and-compare"))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the full load into a fresh folder; returns the violations (none = written)."""
     sheets = read_sheets(spark, data_dir)

@@ -63,10 +63,6 @@ def coerce_types(scanned: DataFrame) -> DataFrame:
     return scanned.select(*LINE_KEY, *typed, bad.alias("bad"))
 
 
-def typed_lines(rows: DataFrame) -> DataFrame:
-    return coerce_types(csv_scan(rows))
-
-
 def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Attach the upload time of each line's file, the first key of file order."""
     return lines.join(files.select("file_id", "uploaded_at"), "file_id", "left")

@@ -11,8 +11,6 @@ from cellscope.operators.ingest import BuiltTables, build_tables, dedupe_first,
 from cellscope.functions.numbers import non_numeric, truncated_long
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, REQUIRED_VALUES
 
-REASONS = ("missing_column", "missing_value", "non_numeric", "conflicting_sample")
-
 
 class QuarantineResult(NamedTuple):
     quarantine: DataFrame  # file_id, line_no, reason
@@ -67,13 +65,6 @@ def quarantine_load(lines: DataFrame, files: DataFrame) -> QuarantineResult:
     return QuarantineResult(quarantine, accepted, tables)
 
 
-def accepted_wide(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """One typed wide row per accepted sample (its first accepted line)."""
-    reasons = line_reasons(lines, files)
-    accepted = reasons.where(F.col("reason").isNull()).drop("reason")
-    return dedupe_first(accepted, files)
-
-
 def full_refresh_violations(lines: DataFrame, files: DataFrame, scanned: DataFrame) -> DataFrame:
     """Every rule a full load checks, as (rule, column_name, n) rows with n > 0."""
     missing_column = (

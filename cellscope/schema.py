@@ -127,11 +127,3 @@ SHEET_ROWS_SCHEMA = T.StructType(
         T.StructField("notes", T.StringType()),
     ]
 )
-
-# Typed wide input: one line with its fifteen fields typed.
-TYPED_INPUT_SCHEMA = T.StructType(
-    [
-        T.StructField(c, T.LongType() if c in NUMERIC_FIELDS else T.StringType())
-        for c in INPUT_COLUMNS
-    ]
-)
