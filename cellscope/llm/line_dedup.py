@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # Share of a site's pages above which a line is boilerplate, and the fewest such pages.
 MAX_SHARE = 0.05
 MIN_PAGES = 3
+# Parts that every site is joined in, so that a large one is spread over tasks.
+SITE_PARTS = 16
 
 # Elements whose text nobody reads, and tags that end a line.
 UNSEEN = r"(?is)<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>"
@@ -73,11 +75,14 @@ def drop_boilerplate(
     df: DataFrame, site: str, text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """Remove boilerplate lines from ``text`` and count them in ``n_dropped_lines``."""
-    found = boilerplate_lines(df, site, text, max_share, min_pages)
+    found = boilerplate_lines(df, site, text, max_share, min_pages).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1)))
+    )
+    part = F.pmod(F.xxhash64(text), F.lit(SITE_PARTS))
     rows = F.split(text, "\n")
     kept = F.filter(rows, lambda r: (F.trim(r) == "") | ~F.array_contains("_boilerplate", _line_hash(r)))
     return (
-        df.join(found, F.col(site) == F.col("_site"), "left")
+        df.join(found, (F.col(site) == F.col("_site")) & (part == F.col("_part")), "left")
         .withColumn("_kept", F.when(F.col("_boilerplate").isNotNull() & F.col(text).isNotNull(), kept))
         .withColumn("n_dropped_lines", F.coalesce(F.size(rows) - F.size("_kept"), F.lit(0)).cast("long"))
         .withColumn(text, F.coalesce(F.array_join("_kept", "\n"), text))
