@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators import baseline as bl
 from cellscope.operators import cohorts as co
+from cellscope.operators import followup as fu
 from cellscope.operators import frequencies as fq
 from cellscope.operators import ingest as ig
 from cellscope.operators import model as md
@@ -21,7 +22,9 @@ from cellscope.operators import quarantine as qr
 from cellscope.operators import ranking as rk
 from cellscope.operators import reconcile as rc
 from cellscope.operators import reporting as rp
+from cellscope.operators import sheet_faults as sf
 from cellscope.operators import stats as st
+from cellscope.plans import corrections as cr
 from cellscope.plans import load as ld
 from cellscope.plans import publish as pb
 from cellscope.plans import upsert as up
@@ -180,6 +183,18 @@ def response_stats_by_timepoint(spark: SparkSession, data_dir: str) -> DataFrame
     return st.response_comparison(rows, ["time_from_treatment_start"])
 
 
+def response_stats_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.response_comparison(co.treatment_cohort_rows(_trial(spark, data_dir)), ["treatment"])
+
+
+def response_change_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fu.response_change_from_baseline(co.response_cohort_rows(_trial(spark, data_dir)))
+
+
+def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co.cohort_attrition(_trial(spark, data_dir))
+
+
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.boxplot_stats(_arms(spark, data_dir))
 
@@ -341,6 +356,21 @@ def loaded_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.load_and_compare(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "load-and-compare"))
 
 
+def load_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the sheets, publishes the analysis of the new tables and returns its comparison."""
+    return ld.load_and_publish(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "load-and-publish"))
+
+
+def site_correction_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes one list per site into a fresh folder; returns all of them read back."""
+    return cr.write_correction_lists(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "corrections"))
+
+
+def sample_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets, lines = _lines(spark, data_dir)
+    return sf.sample_quality_trend(lines, sheets.files)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the full load into a fresh folder; returns the violations (none = written)."""
     sheets = read_sheets(spark, data_dir)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.functions.labels import fold_lower, fold_upper
+from cellscope.functions.labels import fold_lower, fold_upper, strip
 from cellscope.operators.frequencies import analysis_frame, relative_frequency, sample_dimension
 from cellscope.schema import (
     BASELINE_SAMPLE_TYPES,
@@ -37,14 +37,18 @@ def fold_labels(frame: DataFrame) -> DataFrame:
 
 def response_predicate(
     condition: str = RESPONSE_COHORT["condition"],
-    treatment: str = RESPONSE_COHORT["treatment"],
+    treatment: str | None = RESPONSE_COHORT["treatment"],
     sample_type: str = RESPONSE_COHORT["sample_type"],
     arms: Sequence[str] = RESPONSE_ARMS,
 ) -> Column:
-    """Folded condition, treatment and sample type match exactly; response is one of ``arms``."""
+    """Folded condition, treatment and sample type match exactly; response is one of ``arms``.
+
+    With ``treatment=None`` every treatment that is given matches.
+    """
+    treated = F.col("treatment").isNotNull() if treatment is None else fold_lower(F.col("treatment")) == treatment
     return (
         (fold_lower(F.col("condition")) == condition)
-        & (fold_lower(F.col("treatment")) == treatment)
+        & treated
         & (fold_upper(F.col("sample_type")) == sample_type)
         & fold_lower(F.col("response")).isin(*arms)
     )
@@ -158,3 +162,66 @@ def approx_subject_counts(tables: TrialTables, lg_config_k: int = 14) -> DataFra
     return cohort.groupBy("project", "cohort").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("subject"), lg_config_k)).alias("n_subjects")
     )
+
+
+def treatment_cohort_rows(tables: TrialTables) -> DataFrame:
+    """Response-cohort rows of every treatment, with the treatment folded to lower case."""
+    rows = response_cohort_rows(tables, response_predicate(treatment=None))
+    return rows.withColumn("treatment", fold_lower(F.col("treatment")))
+
+
+def _label_rules(label: Callable[[str], Column]) -> list[tuple[str, Column]]:
+    """The response cohort's rules in the order in which attrition is counted."""
+    return [
+        ("condition", fold_lower(label("condition")) == RESPONSE_COHORT["condition"]),
+        ("treatment", fold_lower(label("treatment")) == RESPONSE_COHORT["treatment"]),
+        ("sample_type", fold_upper(label("sample_type")) == RESPONSE_COHORT["sample_type"]),
+        ("response", fold_lower(label("response")).isin(*RESPONSE_ARMS)),
+    ]
+
+
+def cohort_attrition(tables: TrialTables) -> DataFrame:
+    """Samples and patients left after each rule of the response cohort.
+
+    ``n_dropped`` samples go at a step; ``n_white_space`` of them would have stayed without
+    white space around their label. The last step drops samples that have no percentage.
+    Samples are first counted per patient, so no step needs a distinct count of its own.
+    """
+    counted = F.col("population").isin(*POPULATIONS) & F.col("count").isNotNull()
+    values = tables.counts.groupBy(F.col("sample_id").alias("sample")).agg(
+        (F.bool_or(counted) & (F.sum("count") != 0)).alias("_has_percentage")
+    )
+    samples = sample_dimension(tables).join(values, "sample")
+    rules = [*_label_rules(F.col), ("percentage", F.col("_has_percentage"))]
+    steps = ["all", *[name for name, _ in rules]]
+    lost_at, last = F.lit(len(steps)), len(steps) - 1
+    for i in range(last, 0, -1):
+        lost_at = F.when(F.coalesce(rules[i - 1][1], F.lit(False)), lost_at).otherwise(F.lit(i))
+    stray = F.lit(False)
+    for i, (_, passes) in enumerate(_label_rules(lambda name: strip(F.col(name))), start=1):
+        stray = stray | ((F.col("_lost_at") == i) & F.coalesce(passes, F.lit(False)))
+    patients = (
+        samples.withColumn("_lost_at", lost_at)
+        .withColumn("_stray", stray)
+        .groupBy("project", "subject")
+        .agg(
+            *[F.count_if(F.col("_lost_at") > i).alias(f"kept_{i}") for i in range(len(steps))],
+            *[F.count_if((F.col("_lost_at") == i) & F.col("_stray")).alias(f"stray_{i}") for i in range(len(steps))],
+        )
+    )
+    totals = patients.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in patients.columns if c.startswith(("kept_", "stray_"))],
+        *[F.count_if(F.col(f"kept_{i}") > 0).alias(f"patients_{i}") for i in range(len(steps))],
+    )
+    rows = [
+        F.struct(
+            F.lit(i + 1).cast("long").alias("step_no"),
+            F.lit(step).alias("step"),
+            F.col(f"kept_{i}").alias("n_samples"),
+            F.col(f"patients_{i}").alias("n_patients"),
+            (F.col(f"kept_{max(i - 1, 0)}") - F.col(f"kept_{i}")).alias("n_dropped"),
+            F.col(f"stray_{i}").alias("n_white_space"),
+        )
+        for i, step in enumerate(steps)
+    ]
+    return totals.select(F.inline(F.array(*rows)))

@@ -48,11 +48,11 @@ def required_columns(files: DataFrame, required: Sequence[str] = INPUT_COLUMNS)
     return files.select("file_id", F.explode(missing).alias("column_name"))
 
 
-def coerce_types(scanned: DataFrame) -> DataFrame:
+def coerce_types(scanned: DataFrame, extra_cols: Sequence[str] = ()) -> DataFrame:
     """Type each scanned line: labels stay text, numbers become long by truncation.
 
     ``bad`` is true when any numeric field held text that is not a number; such a
-    field becomes NULL.
+    field becomes NULL. ``extra_cols`` are carried along.
     """
     typed = [
         truncated_long(F.col(c)).alias(c) if c in NUMERIC_FIELDS else F.col(c) for c in INPUT_COLUMNS
@@ -60,7 +60,7 @@ def coerce_types(scanned: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for c in NUMERIC_FIELDS:
         bad = bad | F.coalesce(non_numeric(F.col(c)), F.lit(False))
-    return scanned.select(*LINE_KEY, *typed, bad.alias("bad"))
+    return scanned.select(*LINE_KEY, *typed, bad.alias("bad"), *extra_cols)
 
 
 def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:

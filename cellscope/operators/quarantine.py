@@ -11,6 +11,9 @@ from cellscope.operators.ingest import BuiltTables, build_tables, dedupe_first,
 from cellscope.functions.numbers import non_numeric, truncated_long
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, REQUIRED_VALUES
 
+# Why a line is set aside, in the order in which the rules are tried.
+REASONS = ("missing_column", "missing_value", "non_numeric", "conflicting_sample")
+
 
 class QuarantineResult(NamedTuple):
     quarantine: DataFrame  # file_id, line_no, reason

@@ -1,13 +1,13 @@
 """Reading uploaded CSV files as they are: headed, with columns in any order.
 
-Files lie in ``.../site/project/name.csv``. Every line is bound to the columns that its
-own file's header names, so files with different orders, missing or extra columns can be
-read together. A quoted field may hold commas but not line breaks.
+Every line is bound to the columns that its own file's header names, so files with
+different orders, missing or extra columns can be read together. Quoted fields may hold
+commas, doubled quotes and line breaks; one task therefore reads a file from start to end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators.ranking import dense_ids
@@ -15,29 +15,15 @@ from cellscope.schema import INPUT_COLUMNS, SHEET_FILES_SCHEMA, SHEET_ROWS_SCHEM
 from cellscope.session import written
 from cellscope.sources.tables import SheetTables
 
+PATH = "_metadata.file_path"
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, modified, line_no, value) of every line, numbered from 1 within its file.
 
-    A large file is read in blocks by several tasks. Rows of a block follow each other, so
-    a line's number is its place in the block plus the lines of the file's earlier blocks.
-    """
-    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder)
-    lines = written(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("at"),
-            "value",
-        ),
-        "csv-lines",
-    )
-    blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    number = F.col("before") + F.col("at") - F.col("first") + 1
-    return lines.join(offsets, ["path", "block"]).select("path", "modified", number.alias("line_no"), "value")
+def _width(spark: SparkSession, folder: str, options: dict[str, str]) -> int:
+    """The number of columns in the widest header."""
+    text = spark.read.options(**options).text(folder).where("_metadata.file_block_start = 0")
+    lines = text.select(F.col(PATH).alias("path"), F.monotonically_increasing_id().alias("at"), "value")
+    first = lines.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    return first.agg(F.max(F.size(F.split("header", ",", -1)))).first()[0] or 1
 
 
 def _cell(name: str) -> Column:
@@ -46,28 +32,55 @@ def _cell(name: str) -> Column:
     return F.when(place > 0, F.coalesce(F.get("cells", (place - 1).cast("int")), F.lit(""))).alias(name)
 
 
-def read_csv_sheets(spark: SparkSession, folder: str) -> SheetTables:
+def read_csv_sheets(
+    spark: SparkSession, folder: str, uploads: DataFrame | None = None, pattern: str = "*.csv"
+) -> SheetTables:
     """All CSV files under ``folder`` as sheet files and sheet rows.
 
-    Files are numbered in the order of their paths; a file counts as uploaded when it was
-    last modified. Blank lines are left out, but count for the numbers of later lines.
+    Files lie in ``.../site/project/name.csv``, are numbered in the order of their paths and
+    count as uploaded when they were last modified. With ``uploads`` (file_id, uploaded_at)
+    they lie in folders named ``file_id=<id>`` and take both from there. A line's number
+    counts the records of its file, the header being 1; blank lines are left out.
     """
-    lines = _numbered_lines(spark, folder)
-    headers = lines.where("line_no = 1").select("path", "modified", F.col("value").alias("header"))
-    files = written(headers.join(dense_ids(headers, ["path"], "file_id"), "path"), "csv-files")
-    names = F.split("header", ",", -1)
-    width = files.agg(F.max(F.size(names))).first()[0] or 1
-    cells = F.from_csv("value", ", ".join(f"c{i} string" for i in range(width)))
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
+    width = _width(spark, folder, options)
+    parsed = (
+        spark.read.options(**options, multiLine="true", escape='"')
+        .schema(", ".join(f"c{i} string" for i in range(width)))
+        .csv(folder)
+    )
+    records = written(
+        parsed.select(
+            F.col(PATH).alias("path"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.monotonically_increasing_id().alias("at"),
+            F.array(*parsed.columns).alias("cells"),
+        ),
+        "csv-records",
+    )
+    files = records.groupBy("path", "modified").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("names"))
+    if uploads is None:
+        files = files.join(dense_ids(files, ["path"], "file_id"), "path").withColumn("uploaded_at", F.col("modified"))
+    else:
+        file_id = F.regexp_extract("path", "/file_id=([0-9]+)/", 1).cast("long")
+        files = files.withColumn("file_id", file_id).join(uploads.select("file_id", "uploaded_at"), "file_id")
+    files = written(files, "csv-files")
     rows = (
-        lines.where("line_no > 1 AND value != ''")
-        .join(files.select("path", "file_id", names.alias("names")), "path")
-        .withColumn("_parsed", cells)
-        .withColumn("cells", F.array(*[F.col(f"_parsed.c{i}") for i in range(width)]))
-        .select("file_id", "line_no", F.col("modified").alias("received_at"), *map(_cell, [*INPUT_COLUMNS, "notes"]))
+        records.join(files.select("path", "file_id", "first", "names"), "path")
+        .where("at > first")
+        .select(
+            "file_id",
+            (F.col("at") - F.col("first") + 1).alias("line_no"),
+            F.col("modified").alias("received_at"),
+            *map(_cell, [*INPUT_COLUMNS, "notes"]),
+        )
     )
     name = F.substring_index("path", "/", -3)
     files = files.select(
-        "file_id", name.alias("file_name"), F.substring_index(name, "/", 1).alias("site"),
-        F.col("modified").alias("uploaded_at"), "header",
+        "file_id",
+        name.alias("file_name"),
+        F.substring_index(name, "/", 1).alias("site"),
+        "uploaded_at",
+        F.concat_ws(",", "names").alias("header"),
     )
     return SheetTables(files.select(*SHEET_FILES_SCHEMA.names), rows.select(*SHEET_ROWS_SCHEMA.names))

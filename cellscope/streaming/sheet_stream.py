@@ -1,19 +1,23 @@
 """Ingest sheet lines as they arrive, keeping the quarantine and the four tables current.
 
-The stream reads new ``sheet_rows`` files from a landing folder. Each micro-batch
-adds its distinct, not yet seen lines to an append-only line store (a line
-delivered twice, or a batch replayed after a restart, adds nothing), then
-re-derives the quarantine, the four tables, the per-sample percentages and the
-responder statistics from all lines seen so far and commits them as one new
-version. Progress is tracked in the streaming checkpoint, so a restarted query
-resumes from the last committed batch. The final version after all lines have
-arrived equals the batch load over the same lines.
+The stream reads new ``sheet_rows`` files from a landing folder. A micro-batch types its
+own lines and appends them to a line log; it reads nothing of what came before. A line
+delivered twice, or a batch replayed after a restart, adds copies that readers drop by
+their key, so nothing is lost or counted twice.
+
+``commit`` derives the quarantine, the four tables, the per-sample percentages and the
+responder statistics from the log and commits them as one new version. Dense ids and
+conflicts between lines of a sample depend on all lines, so they are settled there: once
+when a run over the arrived files ends, and every ``commit_seconds`` while a stream runs on.
+The last version equals the batch load over the same lines.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +62,7 @@ class SheetStream:
 
     ``landing`` is the folder (or glob) where sheet_rows Parquet files arrive,
     ``files_path`` the sheet_files table, ``store_root`` the shared folder holding
-    the line store and the committed versions, ``checkpoint`` the stream's own
+    the line log and the committed versions, ``checkpoint`` the stream's own
     checkpoint folder.
     """
 
@@ -67,7 +71,9 @@ class SheetStream:
     files_path: str
     store_root: str
     checkpoint: str
-    max_files_per_trigger: int = 1
+    max_files_per_trigger: int = 1000
+    commit_seconds: float = 600.0
+    _committed_at: float = field(default_factory=time.monotonic, init=False)
 
     @property
     def lines_path(self) -> str:
@@ -77,28 +83,18 @@ class SheetStream:
     def versions_root(self) -> str:
         return f"{self.store_root.rstrip('/')}/versions"
 
-    def _known_lines(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(SHEET_ROWS_SCHEMA).parquet(self.lines_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
+    def append_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Type the batch's lines and add them to the log."""
+        coerce_types(csv_scan(batch)).write.mode("append").parquet(self.lines_path)
+
+    def lines(self) -> DataFrame:
+        """Every typed line that has arrived, once."""
+        return self.spark.read.parquet(self.lines_path).dropDuplicates(list(LINE_KEY))
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch's unseen lines, then commit a fresh derived version."""
-        arriving = batch.dropDuplicates(list(LINE_KEY))
-        known = self._known_lines()
-        if known is not None:
-            arriving = arriving.join(known.select(*LINE_KEY), list(LINE_KEY), "left_anti")
-        # Materialise before appending: the store is read above and written below.
-        durable(arriving).write.mode("append").parquet(self.lines_path)
-        self.commit_state()
-
-    def commit_state(self) -> str:
-        known = self._known_lines()
+    def commit(self) -> str:
+        """Derive all tables from the lines that have arrived; returns the new version's folder."""
         files = self.spark.read.schema(SHEET_FILES_SCHEMA).parquet(self.files_path)
-        lines = durable(coerce_types(csv_scan(known)))
+        lines = durable(self.lines())
         result = quarantine_load(lines, files)
         first = dedupe_first(result.accepted, files)
         cohort = response_cohort_rows(result.tables.as_trial_tables())
@@ -118,21 +114,38 @@ class SheetStream:
         )
 
     def start(self, available_now: bool = True) -> StreamingQuery:
+        """Start appending: what has arrived so far, or on and on with a commit now and then."""
         source = (
             self.spark.readStream.schema(SHEET_ROWS_SCHEMA)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
             .parquet(self.landing)
             .select(*LINE_KEY, "received_at", *INPUT_COLUMNS, "notes")
         )
-        writer = source.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        return writer.start()
+        if available_now:
+            writer = source.writeStream.foreachBatch(self.append_batch).trigger(availableNow=True)
+        else:
+            writer = source.writeStream.foreachBatch(self._append_and_commit).trigger(processingTime="30 seconds")
+        return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def _append_and_commit(self, batch: DataFrame, batch_id: int) -> None:
+        self.append_batch(batch, batch_id)
+        if time.monotonic() - self._committed_at >= self.commit_seconds:
+            self.commit()
+            self._committed_at = time.monotonic()
 
     def run_available(self) -> str | None:
-        """Process everything that has arrived, then stop; returns the newest version folder."""
-        query = self.start(available_now=True)
-        query.awaitTermination()
-        return latest_version(self.spark, self.versions_root)
+        """Process everything that has arrived, then commit; returns the newest version folder.
+
+        None when no line has ever arrived.
+        """
+        self.start(available_now=True).awaitTermination()
+        try:
+            self.lines()
+        except AnalysisException as missing:
+            if missing.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return self.commit()
 
     def read(self, name: str) -> DataFrame:
         version = latest_version(self.spark, self.versions_root)

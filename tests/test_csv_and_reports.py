@@ -21,7 +21,7 @@ def test_csv_files_with_different_headers_are_loaded_and_compared(spark, scratch
     for i, (names, part) in enumerate(zip(orders, (lines[:4], lines[4:]))):
         os.makedirs(f"{scratch}/in/site-{i}/p")
         with open(f"{scratch}/in/site-{i}/p/counts.csv", "w") as f:
-            body = [",".join((line | {"notes": '"a, b"'})[n] for n in names) for line in part]
+            body = [",".join((line | {"notes": '"a, ""b""\n c"'})[n] for n in names) for line in part]
             f.write("\n".join([",".join(names), "", *body]) + "\n")
     # Small blocks, so that one file is read by several tasks.
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
@@ -30,9 +30,9 @@ def test_csv_files_with_different_headers_are_loaded_and_compared(spark, scratch
         rows = sheets.rows.orderBy("file_id", "line_no").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [(r.file_id, r.line_no) for r in rows] == [(1, i) for i in range(3, 7)] + [(2, i) for i in range(3, 8)]
+    assert [(r.file_id, r.line_no) for r in rows] == [(1, i) for i in range(2, 6)] + [(2, i) for i in range(2, 7)]
     assert [{c: r[c] for c in INPUT_COLUMNS} for r in rows] == lines
-    assert [r.notes for r in rows] == [None] * 4 + ["a, b"] * 5
+    assert [r.notes for r in rows] == [None] * 4 + ['a, "b"\n c'] * 5
     assert [tuple(r) for r in sheets.files.select("file_name", "site").orderBy("file_id").collect()] == [
         ("site-0/p/counts.csv", "site-0"), ("site-1/p/counts.csv", "site-1")
     ]

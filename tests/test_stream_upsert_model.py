@@ -8,8 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellscope.operators import ingest as ig
+from cellscope.operators.cohorts import response_cohort_rows
+from cellscope.operators.frequencies import relative_frequency
 from cellscope.operators.model import holdout_accuracy, response_signature_model
 from cellscope.operators.quarantine import quarantine_load
+from cellscope.operators.stats import response_comparison
 from cellscope.plans.upsert import merge_tables, accepted_lines, incremental_upsert
 from cellscope.schema import SHEET_ROWS_SCHEMA
 from cellscope.sources.tables import TrialTables
@@ -42,8 +45,28 @@ def test_stream_restart_matches_batch(spark, scratch):
     got = sorted(tuple(r) for r in restarted.read("quarantine").collect())
     want = sorted(tuple(r) for r in batch.quarantine.collect())
     assert got == want
-    assert restarted.read("samples").count() == batch.tables.samples.count()
-    assert spark.read.parquet(restarted.lines_path).count() == rows.dropDuplicates(["file_id", "line_no"]).count()
+    assert restarted.lines().count() == rows.dropDuplicates(["file_id", "line_no"]).count()
+    for name, table in zip(("projects", "patients", "samples", "cell_counts"), batch.tables):
+        assert sorted(map(repr, restarted.read(name).collect())) == sorted(map(repr, table.collect()))
+    loaded = batch.tables.as_trial_tables()
+    shares = {(r.sample, r.population): r.percentage for r in relative_frequency(loaded).collect()}
+    assert {(r.sample, r.population): r.percentage for r in restarted.read("relative_frequency").collect()} == shares
+    columns = ["population", "mannwhitney_u", "n_responders", "n_non_responders", "significant_0_05"]
+    compared = response_comparison(response_cohort_rows(loaded)).select(*columns).collect()
+    assert sorted(restarted.read("response_stats").select(*columns).collect()) == sorted(compared)
+
+
+def test_a_batch_only_adds_its_own_lines(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    stream = SheetStream(spark, "", f"{folder}/sheet_files.parquet", f"{scratch}/store", f"{scratch}/ck")
+    first, second = (_rows_of(spark, folder).where(f"file_id % 2 = {i}") for i in (0, 1))
+    stream.append_batch(first, 0)
+    before = set(os.listdir(stream.lines_path))
+    stream.append_batch(second, 1)
+    stream.append_batch(second, 1)  # a replay after a restart
+    added = [f"{stream.lines_path}/{f}" for f in set(os.listdir(stream.lines_path)) - before if f.endswith(".parquet")]
+    assert spark.read.parquet(*added).where("file_id % 2 = 0").isEmpty()
+    assert stream.lines().count() == _rows_of(spark, folder).dropDuplicates(["file_id", "line_no"]).count()
 
 
 def test_upsert_rerun_changes_nothing(spark):
@@ -76,8 +99,9 @@ def test_model_learns_planted_signal(spark):
         if response == "yes":
             shares[2] += 8
         for pop, value in zip(["b_cell", "cd8_t_cell", "cd4_t_cell", "nk_cell", "monocyte"], shares):
-            rows.append((f"smp{i:04d}", response, pop, float(value)))
-    cohort = spark.createDataFrame(rows, "sample string, response string, population string, percentage double")
+            rows.append(("p1", f"u{i:04d}", f"smp{i:04d}", response, pop, float(value)))
+    columns = "project string, subject string, sample string, response string, population string, percentage double"
+    cohort = spark.createDataFrame(rows, columns)
     scored = response_signature_model(cohort)
     assert scored.count() == 600
     result = holdout_accuracy(scored).first()
