@@ -1,8 +1,10 @@
 """Boilerplate lines: those that a large share of a site's pages contain.
 
 Navigation, legal notes and slogans repeat on one site but not on others, so a line is
-judged within its site: pages with the line divided by all pages of the site. Pages with
-the same text count once, so that copies of one page don't make its text boilerplate.
+judged within its site: pages with the line divided by all pages of the site. Copies and
+near-copies of a text, as ``simhash`` groups them, count as one page, so that they don't
+make its text boilerplate. Pages that differ in hardly anything but a few words are
+near-copies too: a site that has only such pages keeps its lines.
 
 Lines are compared without the white space around them, by a 64-bit hash. A site's
 boilerplate is short by construction: a line on more than MAX_SHARE of the pages leaves
@@ -17,6 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellscope.llm import simhash
+from cellscope.llm.components import connected_components
+from cellscope.session import written
+
 # Share of a site's pages above which a line is boilerplate, and the fewest such pages.
 MAX_SHARE = 0.05
 MIN_PAGES = 3
@@ -51,13 +57,19 @@ def _line_hash(line: Column) -> Column:
 
 def boilerplate_lines(df: DataFrame, site: str, text: str, max_share: float, min_pages: int) -> DataFrame:
     """(site, lines): the hashes of every site's boilerplate lines."""
-    pages = df.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(site).alias("_site"), F.xxhash64(text).alias("page"), F.split(text, "\n").alias("rows")
+    rows = F.filter(F.split(text, "\n"), lambda r: F.trim(r) != "")
+    texts = df.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(site).alias("_site"), F.col(text).alias("text"), F.array_distinct(F.transform(rows, _line_hash)).alias("lines")
+    )
+    # Written once: the fingerprints are needed both to find the groups and to count by them.
+    prints = written(simhash.add_fingerprint(texts).drop("text"), "page-lines")
+    groups = connected_components(simhash.near_links(prints.select("fingerprint").distinct()))
+    pages = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "_site", F.coalesce("root", "fingerprint").alias("page"), "lines"
     )
-    totals = pages.groupBy("_site", "page").agg(F.lit(1)).groupBy("_site").agg(F.count("*").alias("total"))
-    lines = pages.select("_site", "page", F.explode("rows").alias("row")).where(F.trim("row") != "")
+    totals = pages.select("_site", "page").distinct().groupBy("_site").agg(F.count("*").alias("total"))
     counts = (
-        lines.select("_site", _line_hash(F.col("row")).alias("line"), "page")
+        pages.select("_site", "page", F.explode("lines").alias("line"))
         .distinct()
         .groupBy("_site", "line")
         .agg(F.count("*").alias("n"))

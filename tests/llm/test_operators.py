@@ -199,6 +199,16 @@ def test_boilerplate_is_judged_within_its_site(spark):
     assert got[100] == ("one page\ncopied", 0)
 
 
+def test_near_copies_do_not_make_their_text_boilerplate(spark):
+    draw = random.Random(5)
+    article = [" ".join("".join(draw.choices("etaoinshrdlu", k=6)) for _ in range(40)) for _ in range(12)]
+    pages = [(i, "a", "\n".join(["Home", *article, f"copy {i}"])) for i in range(30)]
+    pages += [(100 + i, "a", f"Home\n{' '.join(draw.choices(article[0].split(), k=9))} {i}") for i in range(30)]
+    df = spark.createDataFrame(pages, "page_id int, host string, text string")
+    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host").collect()}
+    assert got == {i: text.removeprefix("Home\n") for i, _, text in pages}
+
+
 def test_page_text(spark):
     html = "<style>p{}</style><p>One &amp; <b>two</b></p><!-- x --><ul><li>three</li></ul><script>a('</p>')</script>"
     row = spark.createDataFrame([(html, "https://www.Ex.org/a")], "h string, u string").select(
