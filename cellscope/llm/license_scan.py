@@ -6,9 +6,10 @@ template window that agree in any order are a candidate. Then the template's shi
 are counted exactly in the passage around it: a notice is reported where at least
 LEAST_CONTAINED of them stand.
 
-A notice of a single shingle makes up a third of its window, and each order finds it
-with that chance: (2/3)**BANDS, or 1 in 17,000, are missed. Longer notices have several
-windows that match nearly whole.
+Windows hold whole shingles only. So a notice of a single shingle is a window of its own,
+and makes up a third of the text window that it stands in; every order, being a hash of
+its own, finds it with that chance: at most (2/3)**BANDS, or 1 in 17,000, are missed.
+Longer notices have several windows that match nearly whole.
 
 Everything runs as DataFrame expressions. Letters and digits form words, case is
 ignored. Texts with fewer words than a shingle are one shortened shingle; null and empty
@@ -17,8 +18,6 @@ texts hold no notice. Repeated rows with one id are reported once.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,9 +68,6 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 
-_draw = random.Random(42)
-ORDERS = [_draw.getrandbits(64) - (1 << 63) for _ in range(BANDS)]
-
 
 def template_table(spark: SparkSession, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """(license, notice) rows from a dict of notices by licence."""
@@ -89,7 +85,7 @@ def _last(words: Column) -> Column:
 
 
 def _shingle(words: Column, at: Column) -> Column:
-    """The hash of the words from ``at``; past the last word there are only fewer."""
+    """The hash of the words from ``at``; a passage shorter than a shingle has only fewer."""
     return F.xxhash64(*[F.get(words, at + i) for i in range(SHINGLE_WORDS)])
 
 
@@ -105,9 +101,14 @@ def _bands(df: DataFrame, stride: int) -> DataFrame:
     """
     keys = [c for c in df.columns if c != "words"]
     starts = df.withColumn("at", F.explode(F.sequence(F.lit(0), _last(F.col("words")), F.lit(stride))))
-    shingles = [_shingle(F.col("words"), F.col("at") + i).alias(f"h{i}") for i in range(WINDOW_SHINGLES)]
-    windows = starts.select(*keys, "at", *shingles).withColumn("order", F.explode(F.array(*map(F.lit, ORDERS))))
-    first = F.least(*[F.col(f"h{i}").bitwiseXOR(F.col("order")) for i in range(WINDOW_SHINGLES)])
+    places = [F.col("at") + i for i in range(WINDOW_SHINGLES)]
+    shingles = [
+        F.when(at <= _last(F.col("words")), _shingle(F.col("words"), at)).alias(f"h{i}") for i, at in enumerate(places)
+    ]
+    windows = starts.select(*keys, "at", *shingles).withColumn("order", F.explode(F.array(*map(F.lit, range(BANDS)))))
+    # A missing shingle must not come first: hashing skips nulls and would leave the order's own hash.
+    hashes = [F.when(F.col(f"h{i}").isNotNull(), F.xxhash64(f"h{i}", "order")) for i in range(WINDOW_SHINGLES)]
+    first = F.least(*hashes)
     return windows.select(*keys, "at", first.alias("band"))
 
 

@@ -226,6 +226,18 @@ def test_license_notices_are_found_in_any_place(spark):
     assert got == {(i + 2, name) for i, (name, _) in enumerate(notices)}
 
 
+def test_short_notices_are_found_in_any_surroundings(spark):
+    draw = random.Random(6)
+    words = "this for to please team you tables added reads small".split()
+    notice = "Licensed under the MIT License."
+    texts = ["Tables added added reads small. " + notice + " This for to please team you."]
+    for i in range(1000):
+        texts.append(" ".join([*draw.choices(words, k=5 + i % 2), notice, *draw.choices(words, k=6)]))
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = license_scan.find_licenses(df, license_scan.template_table(spark)).where("license = 'MIT'")
+    assert got.count() == len(texts)
+
+
 def test_quality_model_on_held_out_rows(spark):
     draw = random.Random(4)
     words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 8))) for _ in range(500)]
