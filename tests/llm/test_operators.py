@@ -238,6 +238,33 @@ def test_short_notices_are_found_in_any_surroundings(spark):
     assert got.count() == len(texts)
 
 
+def test_similar_licenses_are_told_apart(spark):
+    draw = random.Random(7)
+    words = "this for to please team you tables added reads small".split()
+    names = ["AGPL-3.0", "LGPL-3.0", "LGPL-2.1", "LGPL-2.0", "GPL-3.0", "GPL-2.0"]
+    texts = []
+    for i in range(1200):
+        notice = license_scan.TEMPLATES[names[i % 6]][-1]
+        texts.append(" ".join([*draw.choices(words, k=draw.randint(0, 9)), notice, *draw.choices(words, k=6)]))
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = license_scan.find_licenses(df, license_scan.template_table(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, names[i % 6]) for i in range(len(texts))]
+
+
+def test_license_tags(spark):
+    tag = "SPDX-License-Identifier:"
+    texts = {
+        f"// {tag} MIT\nint x;": {("MIT", 0)},
+        f"a b {tag} (gpl-2.0-only WITH Classpath-exception-2.0 OR Apache-2.0) AND Zlib. c": {("GPL-2.0", 2), ("Apache-2.0", 2), ("Zlib", 2)},
+        f"{tag} BSD-3-Clause */ one {tag} ISC": {("BSD", 0), ("ISC", 7)},
+        f"Write {tag} <id>": set(),
+    }
+    df = odd_rows(spark, [*texts])
+    got = license_scan.find_licenses(df, license_scan.template_table(spark)).collect()
+    want = {(i + 2, *found) for i, all_ in enumerate(texts.values()) for found in all_}
+    assert {(r.doc_id, r.license, r.word_position) for r in got} == want and len(got) == len(want)
+
+
 def test_quality_model_on_held_out_rows(spark):
     draw = random.Random(4)
     words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 8))) for _ in range(500)]
