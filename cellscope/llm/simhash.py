@@ -193,6 +193,31 @@ def near_duplicates(
     return rows.join(named, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
 
 
+def one_of_each_group(
+    df: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS
+) -> DataFrame:
+    """One row of every group of near-duplicates, whether or not ids repeat or are missing.
+
+    It is the row with the smallest id; rows without one come last, and the hash of the
+    text decides between rows that share an id.
+    """
+    # Two hashes with different seeds, so that rows are told apart by 128 bits.
+    keys = {"_row": F.xxhash64(id_col, text), "_row2": F.xxhash64(text, id_col)}
+    keyed = df.withColumns(keys)
+    rank = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row", "_row2")
+    rows = add_fingerprint(keyed.select(rank.alias("rank"), text), text, shingle)
+    prints = durable(rows.groupBy("fingerprint").agg(F.min("rank").alias("rank")))
+    roots = connected_components(near_links(prints.select("fingerprint"), radius))
+    first = (
+        prints.join(roots, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("root", "fingerprint"))
+        .agg(F.min("rank").alias("rank"))
+        .select("rank._row", "rank._row2")
+    )
+    # Rows that repeat both id and text have the same keys.
+    return keyed.join(first, [*keys], "left_semi").dropDuplicates([*keys]).select(*df.columns)
+
+
 def fingerprint_hex(column: str = "fingerprint"):
     """A fingerprint as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(column), 16, "0"))

@@ -130,6 +130,14 @@ def test_near_duplicates_equal_all_pairs(spark):
             assert row.component_id == roots[row.doc_id]
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, one), (1, one), (1, one.upper()), (2, one), (1, two), (None, two), (None, "no id"), (None, "no id"), (3, "alone")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text.lower()) for r in simhash.one_of_each_group(df).collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (1, two), (None, "no id"), (3, "alone")], key=str)
+
+
 def test_bk_trees_join_what_all_pairs_join():
     draw = np.random.default_rng(1)
     prints = np.unique([int(b) ^ sum(1 << int(i) for i in set(draw.integers(0, 64, draw.integers(0, 7))))
