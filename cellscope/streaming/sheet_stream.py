@@ -114,7 +114,12 @@ class SheetStream:
         )
 
     def start(self, available_now: bool = True) -> StreamingQuery:
-        """Start appending: what has arrived so far, or on and on with a commit now and then."""
+        """Start appending: what has arrived so far, or on and on with a commit now and then.
+
+        A stream that runs on commits only when files arrive. Lines that came within
+        ``commit_seconds`` of the last commit are in the log, but reach the tables only with
+        a later file; call ``commit`` once the stream has stopped to have them there at once.
+        """
         source = (
             self.spark.readStream.schema(SHEET_ROWS_SCHEMA)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
