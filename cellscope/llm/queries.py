@@ -17,7 +17,9 @@ from cellscope.llm import (
     repetition,
     simhash,
     suffix_dedup,
+    vector_codes,
     vector_search,
+    window_plan,
 )
 from cellscope.session import written
 
@@ -121,3 +123,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", packing.ids_checksum().alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 codebook indexes, with its error and that of all vectors of its label."""
+    coded, codebooks = vector_codes.compress(table(spark, data_dir, "embeddings"))
+    coded = written(coded.select("vec_id", "label", vector_codes.code_hex().alias("code"), "error"), "coded-vectors")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def fewest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of as few training windows as the plan needs."""
+    pieces = window_plan.pack_fewest(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.drop("ids")
