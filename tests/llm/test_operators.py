@@ -162,6 +162,7 @@ def test_top_k_equals_brute_force(spark):
     vectors = [[float(x) for x in draw.normal(size=6).round(1)] for _ in range(300)]
     vectors[7] = vectors[8]
     rows = [*enumerate(vectors), (300, None), (301, [1.0, None, 0.0]), (302, [float("nan")] * 6), (400, [1.0, 2.0]), (None, vectors[0])]
+    rows += [(500, []), (550, [])]
     df = spark.createDataFrame([*rows, rows[5]], "vec_id long, embedding array<float>")
     got = vector_search.top_k(df, F.col("vec_id") % 50 == 0, k=10, block_vectors=70, block_queries=3).collect()
     whole = np.floor(1024 * np.array(vectors, np.float32).astype(float)).astype(int)
@@ -170,7 +171,8 @@ def test_top_k_equals_brute_force(spark):
         want = sorted(((-int(s), i) for i, s in enumerate(scores) if i != q))[:10]
         mine = sorted((r.rank, r.vec_id, r.score) for r in got if r.query_id == q)
         assert mine == [(k + 1, i, -s) for k, (s, i) in enumerate(want)]
-    assert {r.query_id for r in got} == set(range(0, 300, 50))
+    assert [(r.query_id, r.vec_id, r.score) for r in got if r.query_id >= 300] == [(500, 550, 0), (550, 500, 0)]
+    assert {r.query_id for r in got} == {*range(0, 300, 50), 500, 550}
 
 
 @pytest.mark.parametrize(
@@ -204,16 +206,51 @@ def test_boilerplate_is_judged_within_its_site(spark):
     got = {r.page_id: (r.text, r.n_dropped_lines) for r in line_dedup.drop_boilerplate(df, "host").collect()}
     assert got[3] == (" page 3\n", 3)
     assert got[90] == ("Home\nb", 0) and got[91] == ("Home", 0) and got[92] == (None, 0)
-    assert got[100] == ("one page\ncopied", 0)
+    assert got[100] == ("", 2)
+
+
+def test_boilerplate_equals_brute_force(spark):
+    draw = random.Random(9)
+    lines = ["", " \t", "home", " home\t", "about", "é 😀", *(f"line {i}" for i in range(30))]
+    weights = [3, 1, 9, 2, 6, 2, *[1] * 30]
+    pages = [
+        (i, draw.choice(["a"] * 6 + ["b", "c", None]), draw.choice([None, 1]), "\n".join(draw.choices(lines, weights, k=draw.randint(0, 9))), 5)
+        for i in range(800)
+    ]
+    pages += [(900, "a", 1, None, 5), pages[3], (None, "b", None, "home\nx", 5)]
+    df = spark.createDataFrame(pages, "page_id int, site string, lines int, text string, n_dropped_lines int")
+    own = {}
+    for _, site, _, text, _ in pages:
+        if site is not None and text is not None:
+            own.setdefault(site, []).append({r.strip() for r in text.split("\n")})
+
+    def common(site, line):
+        n = sum(line.strip() in page for page in own.get(site, []))
+        return bool(line.strip()) and n >= 3 and n > 0.2 * len(own[site])
+
+    want = []
+    for page_id, site, mark, text, _ in pages:
+        rows = None if text is None else text.split("\n")
+        kept = rows and [r for r in rows if site is None or not common(site, r)]
+        want.append((page_id, site, mark, rows and "\n".join(kept), len(rows or []) - len(kept or [])))
+    got = line_dedup.drop_boilerplate(df, "site", max_share=0.2).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_pages_of_one_template_lose_its_lines(spark):
+    menu = "\n".join(f"menu entry {i}" for i in range(40))
+    df = spark.createDataFrame([(i, "a", f"{menu}\nstory {i}") for i in range(60)], "page_id int, host string, text string")
+    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host").collect()}
+    assert got == {i: f"story {i}" for i in range(60)}
 
 
-def test_near_copies_do_not_make_their_text_boilerplate(spark):
+def test_near_copies_can_count_as_one_page(spark):
     draw = random.Random(5)
     article = [" ".join("".join(draw.choices("etaoinshrdlu", k=6)) for _ in range(40)) for _ in range(12)]
     pages = [(i, "a", "\n".join(["Home", *article, f"copy {i}"])) for i in range(30)]
     pages += [(100 + i, "a", f"Home\n{' '.join(draw.choices(article[0].split(), k=9))} {i}") for i in range(30)]
     df = spark.createDataFrame(pages, "page_id int, host string, text string")
-    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host").collect()}
+    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host", near_copies_once=True).collect()}
     assert got == {i: text.removeprefix("Home\n") for i, _, text in pages}
 
 
