@@ -7,7 +7,8 @@ k-th exact score. The answer is exact, whatever the data.
 
 Components are compared as floor(scale * x) in whole numbers, so ties are exact and go
 to the smaller id. Vectors that are null or hold a null or non-finite component take no
-part, nor do rows without an id; vectors are only compared with others of their length.
+part, nor do rows without an id; vectors are only compared with others of their length,
+empty ones with other empty ones.
 Of rows that repeat an id, the one with the smallest vector counts. The scaled
 components must be below 2**24 in size, so that no sum can leave the range of a long.
 """
@@ -43,7 +44,7 @@ class ApproximationFile:
         scores = stretched @ self.cells.T.astype(np.float64) + (queries @ self.middle)[:, None]
         # Half a cell in every component, and a little for rounding.
         slack = np.abs(stretched).sum(axis=1) / 2
-        return scores + (slack + 1e-9 * np.abs(queries).sum(axis=1) * (np.abs(self.vectors).max() + 1) + 1)[:, None]
+        return scores + (slack + 1e-9 * np.abs(queries).sum(axis=1) * (np.abs(self.vectors).max(initial=0) + 1) + 1)[:, None]
 
     def top(self, query: np.ndarray, bounds: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(positions, scores) of the k best vectors whose id isn't the query's own."""
@@ -95,7 +96,7 @@ def top_k(
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = table["id"].to_numpy()
         flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return ids, flat.reshape(len(ids), -1).astype(np.int64)
+        return ids, flat.reshape(len(ids), len(flat) // len(ids)).astype(np.int64)
 
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
