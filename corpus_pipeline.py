@@ -33,8 +33,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without their source's boilerplate lines."""
-    return _measured(line_dedup.drop_boilerplate(docs, "source").drop("n_dropped_lines"))
+    """Texts without their source's boilerplate lines.
+
+    Copies are thinned out only in the next stage, so they count as one text here. Otherwise
+    a much copied document would lose all its lines.
+    """
+    return _measured(line_dedup.drop_boilerplate(docs, "source", near_copies_once=True).drop("n_dropped_lines"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
