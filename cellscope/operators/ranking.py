@@ -10,12 +10,16 @@ its size is bounded by slices + groups, never by the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.session import durable
+from cellscope.session import durable, held
 
 _SLICE = "_slice"
 
@@ -122,3 +126,102 @@ def dense_ids(
     """Distinct ``key_cols`` values numbered 1, 2, ... in ascending (binary) order."""
     distinct = df.select(*key_cols).distinct()
     return number_rows(distinct, list(key_cols), name, num_slices=num_slices)
+
+
+def _starts(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Which rows differ from the row before in any of ``columns``; NULL equals NULL."""
+    new = np.zeros(len(table), dtype=bool)
+    new[:1] = True
+    for name in columns:
+        column = table[name].combine_chunks()
+        before, after = column[:-1], column[1:]
+        differ = pc.or_(pc.fill_null(pc.not_equal(before, after), False), pc.xor(before.is_null(), after.is_null()))
+        new[1:] |= differ.to_numpy(zero_copy_only=False)
+    return new
+
+
+def _collapsed(batches: Iterator[pa.RecordBatch], keys: list[str], counts: list[str]) -> Iterator[pa.RecordBatch]:
+    """One row per distinct key in each batch, its counts summed."""
+    for batch in batches:
+        summed = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate([(c, "sum") for c in counts])
+        yield from summed.select([*keys, *[f"{c}_sum" for c in counts]]).rename_columns([*keys, *counts]).to_batches()
+
+
+def _running(
+    batches: Iterator[pa.RecordBatch], group: list[str], value: str, counts: list[str], slice_no: int
+) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with equal ones merged, each with the counts of its group up to it."""
+    keys = [*group, value]
+    held, before = None, np.zeros(len(counts), np.int64)
+
+    def finished(rows: pa.Table, own: np.ndarray, running: np.ndarray) -> Iterator[pa.RecordBatch]:
+        columns = {c: own[:, i] for i, c in enumerate(counts)} | {f"cum_{c}": running[:, i] for i, c in enumerate(counts)}
+        table = rows.select(keys)
+        for name, column in columns.items():
+            table = table.append_column(name, pa.array(column, pa.int64()))
+        yield from table.append_column(_SLICE, pa.array(np.full(len(rows), slice_no, np.int32))).to_batches()
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if held is not None:
+            table = pa.concat_tables([held, table])
+        if not len(table):
+            continue
+        new_group = _starts(table, group)
+        starts = np.flatnonzero(new_group | _starts(table, [value]))
+        own = np.add.reduceat(np.column_stack([table[c].to_numpy() for c in counts]), starts, axis=0)
+        running = own.cumsum(axis=0)
+        opens = np.maximum.accumulate(np.where(new_group[starts], np.arange(len(starts)), 0))
+        earlier = running[opens] - own[opens]
+        earlier[opens == 0] -= before
+        running -= earlier
+        # The next batch may go on with the last value.
+        yield from finished(table.take(starts[:-1]), own[:-1], running[:-1])
+        last = table.slice(int(starts[-1]), 1).select(keys)
+        for i, c in enumerate(counts):
+            last = last.append_column(table.schema.field(c), pa.array([own[-1, i]], table.schema.field(c).type))
+        held, before = last, running[-1] - own[-1]
+    if held is not None:
+        own = np.column_stack([held[c].to_numpy() for c in counts])
+        yield from finished(held, own, own + before)
+
+
+def running_counts(
+    df: DataFrame, group_cols: Sequence[str], value: str, counts: Sequence[str], num_slices: int | None = None
+) -> DataFrame:
+    """One row per (group, distinct value) with summed and running ``counts``, in order of ``value``.
+
+    Adds ``cum_{count}``, which includes the row itself, and ``cum_{count}_total``, the
+    group's sum. The rows are shuffled once: copies of a value are merged where they are
+    read, the rest is sorted into slices, and one pass over each slice takes the running
+    sums. Only the totals of earlier slices are added afterwards.
+    """
+    group, counts = list(group_cols), list(counts)
+    slices = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(*group, value, *[F.col(c).cast("long").alias(c) for c in counts])
+    kinds = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields}
+    merged = rows.mapInArrow(lambda batches: _collapsed(batches, [*group, value], counts), ", ".join(kinds.values()))
+    ordered = merged.repartitionByRange(slices, *group, value).sortWithinPartitions(*group, value)
+
+    def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _running(batches, group, value, counts, TaskContext.get().partitionId())
+
+    sums = [f"cum_{c} long" for c in counts]
+    local = durable(ordered.mapInArrow(running, ", ".join([*kinds.values(), *sums, f"{_SLICE} int"])))
+
+    per_slice = local.groupBy(_SLICE, *group).agg(*[F.sum(c).alias(c) for c in counts])
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        F.col(_SLICE).alias(f"_of_{_SLICE}"),
+        *[F.col(g).alias(f"_of_{g}") for g in group],
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_off_{c}") for c in counts],
+        *[F.sum(c).over(Window.partitionBy(*group)).alias(f"cum_{c}_total") for c in counts],
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [_SLICE, *group]]
+    return local.join(held(offsets), same).select(
+        *group,
+        value,
+        *counts,
+        *[(F.col(f"cum_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in counts],
+        *[f"cum_{c}_total" for c in counts],
+    )

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from cellscope.functions.exact_mwu import exact_p_udf
 from cellscope.functions.special import erfc
 from cellscope.operators.multitest import bh_adjust, significance_flag
-from cellscope.operators.ranking import running_totals
+from cellscope.operators.ranking import running_counts
 from cellscope.schema import POPULATIONS, RESPONSE_ARMS
+from cellscope.session import durable, held
 
 YES, NO = RESPONSE_ARMS
 ARMS = ((YES, "1"), (NO, "2"))
@@ -30,23 +31,19 @@ EXACT_LIMIT = 8
 WHOLE = "decimal(18,0)"
 
 
+def counted_values(arms: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """(group..., value, c1, c2): every value with a one for its arm, yes or no."""
+    count = lambda arm: (F.col("arm") == arm).cast("long")
+    return arms.select(*group_cols, F.col("percentage").alias("value"), count(YES).alias("c1"), count(NO).alias("c2"))
+
+
 def value_ranks(arms: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """One row per (group, distinct value) with per-arm counts, sums and running counts.
+    """One row per (group, distinct value) with per-arm counts and running counts.
 
-    Columns: group..., value, c1, c2 (counts in the yes / no arm), s1, s2 (sums of the
-    value in each arm), cum1, cum2 (inclusive running counts) and cum1_total, cum2_total
-    (the arm sizes n1, n2).
+    Columns: group..., value, c1, c2 (counts in the yes / no arm), cum_c1, cum_c2 (inclusive
+    running counts) and cum_c1_total, cum_c2_total (the arm sizes n1, n2).
     """
-    group = list(group_cols)
-    collapsed = arms.groupBy(*group, F.col("percentage").alias("value")).agg(
-        F.count_if(F.col("arm") == YES).alias("c1"),
-        F.count_if(F.col("arm") == NO).alias("c2"),
-        F.sum(F.when(F.col("arm") == YES, F.col("percentage"))).alias("s1"),
-        F.sum(F.when(F.col("arm") == NO, F.col("percentage"))).alias("s2"),
-    )
-    return running_totals(
-        collapsed, group, ["value"], {"cum1": "c1", "cum2": "c2"}, with_group_totals=True
-    )
+    return running_counts(counted_values(arms, group_cols), group_cols, "value", ["c1", "c2"])
 
 
 def group_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -57,19 +54,17 @@ def group_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     result has one row per group and is materialised, so later steps plan over a
     small leaf instead of the whole ranking lineage.
     """
-    from cellscope.session import durable
-
     group = list(group_cols)
     t = F.col("c1") + F.col("c2")
-    twice_rank = F.lit(2) * (F.col("cum1") + F.col("cum2")) - t + F.lit(1)
+    twice_rank = F.lit(2) * (F.col("cum_c1") + F.col("cum_c2")) - t + F.lit(1)
     aggs = [
         # A long would overflow from a few billion values on.
         F.sum(F.col("c1").cast(WHOLE) * twice_rank.cast(WHOLE)).alias("_twice_r1"),
         F.sum(F.pow(t.cast("double"), 3) - t.cast("double")).alias("tie_sum"),
     ]
     for _, arm in ARMS:
-        n = F.col(f"cum{arm}_total")
-        aggs += [F.first(n).alias(f"n{arm}"), F.sum(f"s{arm}").alias(f"sum_{arm}")]
+        n = F.col(f"cum_c{arm}_total")
+        aggs += [F.first(n).alias(f"n{arm}"), F.sum(F.col("value") * F.col(f"c{arm}")).alias(f"sum_{arm}")]
         for name, prob in BOX_QUANTILES:
             pos = F.lit(prob) * (n - F.lit(1)).cast("double")
             aggs += [
@@ -80,7 +75,7 @@ def group_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     n1 = F.col("n1")
     least = n1.cast(WHOLE) * (n1 + F.lit(1)).cast(WHOLE)
     summary = summary.withColumn("u", (F.col("_twice_r1") - least).cast("double") / F.lit(2.0))
-    return durable(summary)
+    return held(summary)
 
 
 def mann_whitney_u(ranks: DataFrame, group_cols: Sequence[str], summary: DataFrame | None = None) -> DataFrame:
@@ -124,7 +119,7 @@ def mann_whitney_tests(
 
 def _order_stat(arm: str, position: Column) -> Column:
     """The value at 0-based ``position`` of the arm, read off the running counts."""
-    count, cum = F.col(f"c{arm}"), F.col(f"cum{arm}")
+    count, cum = F.col(f"c{arm}"), F.col(f"cum_c{arm}")
     covers = (count > 0) & (cum - count <= position) & (position < cum)
     return F.max(F.when(covers, F.col("value")))
 
@@ -158,47 +153,35 @@ def arm_summary(ranks: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return arm_quantiles(ranks, group_cols).select(*group_cols, "arm", "n", "mean_pct", "median_pct")
 
 
-def box_whiskers(ranks: DataFrame, quartiles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def box_whiskers(values: DataFrame, quartiles: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Whiskers from quartiles: extreme values inside q1 - 1.5 IQR and q3 + 1.5 IQR.
 
-    The high whisker is never below q3 and the low one never above q1.
+    The high whisker is never below q3 and the low one never above q1. ``values`` has the
+    columns of ``counted_values``. Each test's fences are one row, sent to where the values
+    lie, so that only the extremes found there are shuffled.
     """
     group = list(group_cols)
-    fences = quartiles.select(
-        *group,
-        "arm",
-        "n",
-        "q1",
-        "median",
-        "q3",
-        (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_low_fence"),
-        (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_high_fence"),
-    )
-    values = ranks.select(
-        *group,
-        "value",
-        F.explode(
-            F.array(
-                F.struct(F.lit(YES).alias("arm"), F.col("c1").alias("c")),
-                F.struct(F.lit(NO).alias("arm"), F.col("c2").alias("c")),
-            )
-        ).alias("_arm"),
-    ).select(*group, "value", "_arm.arm", "_arm.c")
-    joined = values.where(F.col("c") > 0).join(fences, [*group, "arm"], "inner")
-    inside_high = F.when(F.col("value") <= F.col("_high_fence"), F.col("value"))
-    inside_low = F.when(F.col("value") >= F.col("_low_fence"), F.col("value"))
-    extremes = joined.groupBy(*group, "arm").agg(
-        F.max(inside_high).alias("_high"), F.min(inside_low).alias("_low")
-    )
-    return fences.join(extremes, [*group, "arm"], "left").select(
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    fences, extremes, found = [], [], []
+    for label, arm in ARMS:
+        own, value = F.col("arm") == label, F.col("value")
+        fences.append(F.max(F.when(own, F.col("q1") - reach)).alias(f"_least_{arm}"))
+        fences.append(F.max(F.when(own, F.col("q3") + reach)).alias(f"_most_{arm}"))
+        there = F.col(f"c{arm}") > 0
+        extremes.append(F.min(F.when(there & (value >= F.col(f"_least_{arm}")), value)).alias(f"_low_{arm}"))
+        extremes.append(F.max(F.when(there & (value <= F.col(f"_most_{arm}")), value)).alias(f"_high_{arm}"))
+        found.append(F.when(own, F.struct(F.col(f"_low_{arm}").alias("low"), F.col(f"_high_{arm}").alias("high"))))
+    per_test = held(quartiles.groupBy(*group).agg(*fences))
+    whiskers = values.join(per_test, group).groupBy(*group).agg(*extremes)
+    return quartiles.join(whiskers, group).withColumn("_found", F.coalesce(*found)).select(
         *group,
         "arm",
         "n",
-        F.least(F.col("_low"), F.col("q1")).alias("whisker_low"),
+        F.least("_found.low", "q1").alias("whisker_low"),
         "q1",
         "median",
         "q3",
-        F.greatest(F.col("_high"), F.col("q3")).alias("whisker_high"),
+        F.greatest("_found.high", "q3").alias("whisker_high"),
     )
 
 
@@ -227,29 +210,8 @@ def approx_arm_quantiles(
 
 def approx_boxplot_stats(arms: DataFrame, group_cols: Sequence[str] = ("population",)) -> DataFrame:
     """Sketch quartiles, exact whiskers inside the fences they give, exact n."""
-    group = list(group_cols)
-    quartiles = approx_arm_quantiles(arms, group)
-    fences = quartiles.select(
-        *group,
-        "arm",
-        (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_low_fence"),
-        (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_high_fence"),
-    )
-    joined = arms.select(*group, "arm", F.col("percentage").alias("value")).join(fences, [*group, "arm"])
-    extremes = joined.groupBy(*group, "arm").agg(
-        F.max(F.when(F.col("value") <= F.col("_high_fence"), F.col("value"))).alias("_high"),
-        F.min(F.when(F.col("value") >= F.col("_low_fence"), F.col("value"))).alias("_low"),
-    )
-    return quartiles.join(extremes, [*group, "arm"], "left").select(
-        *group,
-        "arm",
-        "n",
-        F.least(F.col("_low"), F.col("q1")).alias("whisker_low"),
-        "q1",
-        "median",
-        "q3",
-        F.greatest(F.col("_high"), F.col("q3")).alias("whisker_high"),
-    )
+    arms = durable(arms.select(*group_cols, "arm", "percentage"))
+    return box_whiskers(counted_values(arms, group_cols), approx_arm_quantiles(arms, group_cols), group_cols)
 
 
 RESPONSE_STATS_COLUMNS = (

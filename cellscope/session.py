@@ -47,6 +47,22 @@ def durable(df: DataFrame) -> DataFrame:
     return kept
 
 
+# Summaries of up to so many rows are held by the driver.
+HELD_ROWS = 100_000
+
+
+def held(df: DataFrame) -> DataFrame:
+    """The rows of a summary, computed once.
+
+    A small one comes back as a local table, whose size Spark knows when it plans a join;
+    a larger one is kept as ``durable`` keeps it.
+    """
+    rows = df.limit(HELD_ROWS + 1).toArrow()
+    if rows.num_rows > HELD_ROWS:
+        return durable(df)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def fresh_output_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A new, unused folder for one run's outputs.
 

@@ -47,17 +47,17 @@ def _path(base: str, name: str) -> str:
 
 
 def _read_checked(spark: SparkSession, path: str, schema) -> DataFrame:
-    missing = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+    stored = spark.read.parquet(path)
+    missing = set(schema.fieldNames()) - set(stored.columns)
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-    return spark.read.schema(schema).parquet(path)
+    return stored.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def read_trial_tables(spark: SparkSession, data_dir: str, prefix: str = "trial_") -> TrialTables:
     """Read the four stored tables ``{prefix}{projects,patients,samples,counts}``.
 
-    Each table is read with its fixed schema; a column that a file lacks is an error,
-    since Spark would fill it with NULL.
+    Each table is given its fixed schema; a column that a file lacks is an error.
     """
     frames = {
         name: _read_checked(spark, _path(data_dir, prefix + name), _STORED_SCHEMAS[name])

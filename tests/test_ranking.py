@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from cellscope.operators.ranking import dense_ids, number_rows, running_totals
+from cellscope.operators.ranking import dense_ids, number_rows, running_counts, running_totals
 
 
 def test_running_totals_with_hot_group(spark):
@@ -43,3 +44,28 @@ def test_result_does_not_depend_on_slices(spark):
     a = running_totals(df, ["g"], ["v"], {"c": "w"}, num_slices=3).orderBy("g", "v").collect()
     b = running_totals(df, ["g"], ["v"], {"c": "w"}, num_slices=11).orderBy("g", "v").collect()
     assert a == b
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 3])
+def test_running_counts_shuffle_once(spark, batch_rows):
+    """A hot value, a hot group and groups with NULL keys, in batches that cut through ties."""
+    draw = np.random.default_rng(2)
+    rows = [
+        (str(draw.choice(["a", "b", "c"], p=[0.8, 0.1, 0.1])), [None, 1][i % 2], float(draw.choice([0, 0, *range(40)])), i % 2, 1)
+        for i in range(1500)
+    ]
+    df = spark.createDataFrame(rows, "g string, h int, v double, c1 int, c2 int").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        out = running_counts(df, ["g", "h"], "v", ["c1", "c2"], num_slices=6)
+        got = {(r.g, r.h, r.v): tuple(r)[3:] for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for g, h, v, *_ in rows:
+        own = [r for r in rows if r[:2] == (g, h)]
+        sums = lambda chosen: [sum(r[3] for r in chosen), sum(r[4] for r in chosen)]
+        want[g, h, v] = tuple(sums([r for r in own if r[2] == v]) + sums([r for r in own if r[2] <= v]) + sums(own))
+    assert got == want
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
