@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellscope.operators.ingest import BuiltTables, build_tables, dedupe_first, required_columns
 from cellscope.functions.numbers import non_numeric, truncated_long
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, REQUIRED_VALUES
+from cellscope.session import durable
 
 # Why a line is set aside, in the order in which the rules are tried.
 REASONS = ("missing_column", "missing_value", "non_numeric", "conflicting_sample")
@@ -59,7 +60,8 @@ def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def quarantine_load(lines: DataFrame, files: DataFrame) -> QuarantineResult:
     """Split lines into quarantined (with reason) and accepted; build tables from accepted."""
-    reasons = line_reasons(lines, files)
+    # Worked out once: the quarantine and each of the four tables start from them.
+    reasons = durable(line_reasons(lines, files))
     quarantine = reasons.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
     accepted = reasons.where(F.col("reason").isNull()).drop("reason")
     # Accepted repeats of a sample are identical, so one line per sample feeds the counts.

@@ -13,13 +13,8 @@ _HERE = Path(__file__).resolve().parent
 # Query name -> SQL file (relative to the package).
 ORACLE_FILES: dict[str, str] = {
     "analysis_frame": "operators/sql/analysis_frame.sql",
-    "arm_summary": "operators/sql/arm_summary.sql",
     "attach_totals": "operators/sql/attach_totals.sql",
-    "avg_b_cell": "operators/sql/avg_b_cell.sql",
     "baseline_cohort": "operators/sql/baseline_cohort.sql",
-    "baseline_subset": "operators/sql/baseline_subset.sql",
-    "bh_adjust": "operators/sql/bh_adjust.sql",
-    "boxplot_stats": "operators/sql/boxplot_stats.sql",
     "check_domain": "operators/sql/check_domain.sql",
     "check_foreign_keys": "operators/sql/check_foreign_keys.sql",
     "check_not_null": "operators/sql/check_not_null.sql",
@@ -28,28 +23,19 @@ ORACLE_FILES: dict[str, str] = {
     "cohort_size_by_group": "operators/sql/cohort_size_by_group.sql",
     "csv_scan": "operators/sql/csv_scan.sql",
     "dedupe_first": "operators/sql/dedupe_first.sql",
-    "fold_labels": "operators/sql/fold_labels.sql",
     "key_lookup": "operators/sql/key_lookup.sql",
     "label_profile": "operators/sql/label_profile.sql",
     "load_cell_counts": "operators/sql/load_cell_counts.sql",
     "load_patients": "operators/sql/load_patients.sql",
     "load_projects": "operators/sql/load_projects.sql",
     "load_samples": "operators/sql/load_samples.sql",
-    "male_responder_cohort": "operators/sql/male_responder_cohort.sql",
-    "mann_whitney_p": "operators/sql/mann_whitney_p.sql",
-    "mann_whitney_u": "operators/sql/mann_whitney_u.sql",
-    "mean_comparison": "operators/sql/mean_comparison.sql",
     "patient_conflicts": "operators/sql/patient_conflicts.sql",
     "relative_frequency": "operators/sql/relative_frequency.sql",
     "required_columns": "operators/sql/required_columns.sql",
     "response_arms": "operators/sql/response_arms.sql",
     "response_cohort": "operators/sql/response_cohort.sql",
-    "response_rate": "operators/sql/response_rate.sql",
-    "response_stats": "operators/sql/response_stats.sql",
     "sample_conflicts": "operators/sql/sample_conflicts.sql",
-    "sample_totals": "operators/sql/sample_totals.sql",
     "samples_by_project": "operators/sql/samples_by_project.sql",
-    "significance_flag": "operators/sql/significance_flag.sql",
     "subjects_by_response": "operators/sql/subjects_by_response.sql",
     "subjects_by_sex": "operators/sql/subjects_by_sex.sql",
     "summary_table": "operators/sql/summary_table.sql",

@@ -12,6 +12,7 @@ from cellscope.operators.quarantine import line_reasons
 from cellscope.operators.ingest import dedupe_first
 from cellscope.operators.ranking import number_rows
 from cellscope.schema import LABEL_FIELDS, POPULATIONS
+from cellscope.session import durable
 from cellscope.sources.store import write_version
 from cellscope.sources.tables import TrialTables
 
@@ -145,7 +146,8 @@ def incremental_upsert(
     spark: SparkSession, tables: TrialTables, lines: DataFrame, files: DataFrame, store_root: str | None = None
 ) -> DataFrame:
     """The merged wide view; with ``store_root`` the merged tables are committed there too."""
-    accepted = accepted_lines(lines, files)
+    # Worked out once for the view and all four tables.
+    accepted = durable(accepted_lines(durable(lines), files))
     if store_root is not None:
         merged = merge_tables(tables, accepted, files)
         write_version(
