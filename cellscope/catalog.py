@@ -8,6 +8,8 @@ session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from cellscope.operators import reconcile as rc
 from cellscope.operators import reporting as rp
 from cellscope.operators import sheet_faults as sf
 from cellscope.operators import stats as st
+from cellscope.plans import cohort_tables as ct
 from cellscope.plans import corrections as cr
 from cellscope.plans import load as ld
 from cellscope.plans import publish as pb
@@ -216,6 +219,20 @@ def response_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.response_signature_model(co.response_cohort_rows(_trial(spark, data_dir)))
 
 
+def _cohort_tables(spark: SparkSession, data_dir: str) -> ct.CohortTables:
+    return ct.save_cohort_tables(spark, _trial(spark, data_dir), f"trial_{uuid.uuid4().hex}")
+
+
+def bucketed_relative_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the tables bucketed by sample, then derives the full summary from them without a shuffle."""
+    return ct.cohort_frequencies(_cohort_tables(spark, data_dir)).select(*fq.RELATIVE_FREQUENCY_COLUMNS)
+
+
+def clustered_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the tables with each cohort condition in its own files, then compares responders in them."""
+    return st.response_comparison(ct.stored_response_rows(_cohort_tables(spark, data_dir)))
+
+
 # -- reporting ---------------------------------------------------------------------------
 
 

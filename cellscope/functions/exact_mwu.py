@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 from fractions import Fraction
-from math import comb
+from functools import lru_cache
+from math import comb, lcm
 
 import numpy as np
 import pandas as pd
@@ -15,22 +16,41 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def u_counts(m: int, big: int, k: int) -> np.ndarray:
-    """c_0..c_k: the number of rank subsets with U = j, for arms of sizes m and ``big``.
+@lru_cache
+def _partition_period(m: int) -> tuple[int, list[int]]:
+    """(L, numerator) with 1 / ((1 - x)(1 - x)(1 - x^2)...(1 - x^m)) = numerator / (1 - x^L)^(m + 1)."""
+    period = lcm(*range(1, m + 1))
+    numerator = np.ones(1, dtype=object)
+    for part in (1, *range(1, m + 1)):
+        # Times 1 + x^part + ... + x^(period - part).
+        wider = np.zeros(len(numerator) + period - part, dtype=object)
+        for at in range(0, period, part):
+            wider[at : at + len(numerator)] += numerator
+        numerator = wider
+    return period, numerator.tolist()
 
-    c_j is the coefficient of x^j in prod_{i=1..m} (1 - x^(big+i)) / (1 - x^i),
-    built with exact integers in O(m * k).
+
+def subsets_up_to(m: int, big: int, k: int) -> int:
+    """How many ways of ranking arms of sizes m and ``big`` have U <= k.
+
+    It is the coefficient of x^k in prod_{i=1..m} (1 - x^(big+i)) / (1 - x^i), divided by
+    (1 - x). The numerator has at most 2^m terms, and the coefficients of the rest follow a
+    formula that repeats with period lcm(1..m). So time and memory depend on m alone, which
+    should be small; the other arm may have any size.
     """
-    c = np.zeros(k + 1, dtype=object)
-    c[:] = 0
-    c[0] = 1
+    terms = {0: 1}
     for i in range(1, m + 1):
-        shift = big + i
-        if shift <= k:
-            c[shift:] = c[shift:] - c[: k + 1 - shift]
-        for r in range(min(i, k + 1)):
-            c[r::i] = np.cumsum(c[r::i])
-    return c
+        for power, factor in list(terms.items()):
+            if power + big + i <= k:
+                terms[power + big + i] = terms.get(power + big + i, 0) - factor
+    period, numerator = _partition_period(m)
+    total = 0
+    for power, factor in terms.items():
+        whole, rest = divmod(k - power, period)
+        for turn, at in enumerate(range(rest, len(numerator), period)):
+            if turn <= whole:
+                total += factor * numerator[at] * comb(whole - turn + m, m)
+    return total
 
 
 def exact_two_sided_p(u: float, n1: int, n2: int) -> float:
@@ -39,8 +59,7 @@ def exact_two_sided_p(u: float, n1: int, n2: int) -> float:
     k = int(round(min(u, n1 * n2 - u)))
     if k < 0:
         return 1.0
-    tail = int(sum(u_counts(m, big, k)))
-    p = Fraction(2 * tail, comb(n1 + n2, m))
+    p = Fraction(2 * subsets_up_to(m, big, k), comb(n1 + n2, m))
     return min(1.0, float(p))
 
 

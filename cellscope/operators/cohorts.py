@@ -16,6 +16,7 @@ from cellscope.schema import (
     RESPONSE_ARMS,
     RESPONSE_COHORT,
 )
+from cellscope.session import durable, held
 from cellscope.sources.tables import TrialTables
 
 
@@ -152,16 +153,19 @@ def cohort_size_by_group(tables: TrialTables) -> DataFrame:
     )
 
 
-def approx_subject_counts(tables: TrialTables, lg_config_k: int = 14) -> DataFrame:
+def approx_subject_counts(tables: TrialTables, lg_config_k: int = 14, exact_below: int = 100) -> DataFrame:
     """Estimated distinct subject codes per (project, baseline cohort) from HLL sketches.
 
-    With 2^14 buckets the relative error is about 0.8%; small groups stay in the
-    sketch's exact list mode.
+    With 2^14 buckets the relative error is about 0.8%. Groups that the sketch puts below
+    twice ``exact_below`` are counted exactly: few subjects, so few codes are shuffled.
     """
-    cohort = baseline_samples(tables)
-    return cohort.groupBy("project", "cohort").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("subject"), lg_config_k)).alias("n_subjects")
-    )
+    group = ["project", "cohort"]
+    cohort = durable(baseline_samples(tables).select(*group, "subject"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("subject"), lg_config_k))
+    estimates = held(cohort.groupBy(*group).agg(estimate.alias("estimate")))
+    small = estimates.where(F.col("estimate") < 2 * exact_below).select(*group)
+    counted = cohort.join(small, group, "left_semi").groupBy(*group).agg(F.count_distinct("subject").alias("exact"))
+    return estimates.join(counted, group, "left").select(*group, F.coalesce("exact", "estimate").alias("n_subjects"))
 
 
 def treatment_cohort_rows(tables: TrialTables) -> DataFrame:

@@ -15,6 +15,7 @@ ORACLE_FILES: dict[str, str] = {
     "analysis_frame": "operators/sql/analysis_frame.sql",
     "attach_totals": "operators/sql/attach_totals.sql",
     "baseline_cohort": "operators/sql/baseline_cohort.sql",
+    "bucketed_relative_frequency": "operators/sql/relative_frequency.sql",
     "check_domain": "operators/sql/check_domain.sql",
     "check_foreign_keys": "operators/sql/check_foreign_keys.sql",
     "check_not_null": "operators/sql/check_not_null.sql",

@@ -10,6 +10,7 @@ from cellscope.operators.sheet_faults import sample_quality_trend
 from cellscope.plans.corrections import write_correction_lists
 from cellscope.plans.load import load_and_publish
 from cellscope.sources.results import result_scan
+from cellscope.sources.tables import TrialTables
 from tests.fixtures import HEADER, csv_lines, hand_sheets, hand_tables, sheet_tables
 
 # Made-up lines: stray white space in three labels, one all-zero sample, one untreated patient.
@@ -132,3 +133,23 @@ def test_analysis_is_published_from_the_loaded_tables(spark, scratch):
     compared = load_and_publish(spark, hand_sheets(spark), scratch)
     assert {(r.n_responders, r.n_non_responders) for r in compared.collect()} == {(3, 3)}
     assert result_scan(spark, f"{scratch}/results", "summary_table").select(F.col("sample")).distinct().count() == 9
+
+
+def test_subject_counts_are_exact_where_small_and_close_elsewhere(spark):
+    """Made-up cohorts: one project has 30 subjects, one 3,000, each with two samples."""
+    sizes = {1: 30, 2: 3000}
+    subjects = [(project * 10_000 + i, project) for project, n in sizes.items() for i in range(n)]
+    patients = spark.createDataFrame(
+        [(i, project, f"s{i}", 50, "F") for i, project in subjects],
+        "patient_id long, project_id long, subject_code string, age long, sex string",
+    )
+    samples = spark.createDataFrame(
+        [(f"{i}-{n}", i, "melanoma", "miraclib", "yes", "PBMC", 0) for i, _ in subjects for n in range(2)],
+        "sample_id string, patient_id long, condition string, treatment string, response string, sample_type string, "
+        "time_from_treatment_start long",
+    )
+    counts = samples.selectExpr("1L cell_count_id", "sample_id", "'b_cell' population", "1L count")
+    projects = spark.createDataFrame([(1, "p1"), (2, "p2")], "project_id long, project_code string")
+    got = {r.project: r.n_subjects for r in cohorts.approx_subject_counts(TrialTables(projects, patients, samples, counts)).collect()}
+    assert got["p1"] == 30
+    assert abs(got["p2"] - 3000) < 150

@@ -2,12 +2,13 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellscope.functions.exact_mwu import exact_two_sided_p, u_counts
+from cellscope.functions.exact_mwu import exact_two_sided_p, subsets_up_to
 from cellscope.operators.multitest import bh_adjust, significance_flag
 from cellscope.operators.stats import boxplot_stats, mann_whitney_tests, value_ranks
 
@@ -59,12 +60,24 @@ def brute_counts(m, big):
     return counts
 
 
-@pytest.mark.parametrize("m,big", [(1, 1), (2, 3), (3, 3), (3, 5), (4, 6)])
+@pytest.mark.parametrize("m,big", [(1, 1), (2, 3), (3, 3), (3, 5), (4, 6), (7, 8)])
 def test_exact_counts_match_enumeration(m, big):
     brute = brute_counts(m, big)
-    k = m * big
-    coefficients = u_counts(m, big, k)
-    assert [int(c) for c in coefficients] == [brute.get(j, 0) for j in range(k + 1)]
+    for k in range(m * big + 1):
+        assert subsets_up_to(m, big, k) == sum(brute.get(j, 0) for j in range(k + 1))
+
+
+def test_exact_p_needs_little_memory_for_a_huge_arm():
+    n = 100_000_000
+    tracemalloc.start()
+    middle = exact_two_sided_p(8 * n / 2 - 1, 8, n)
+    # U is close to n times the sum of 8 uniform numbers.
+    low = exact_two_sided_p(float(n), 8, n)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert middle == pytest.approx(1, abs=1e-6)
+    assert low == pytest.approx(2 / math.factorial(8), rel=1e-5)
+    assert most < 10_000_000
 
 
 def test_exact_p_large_other_arm():
