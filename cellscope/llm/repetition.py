@@ -158,12 +158,14 @@ def apply_quality_rules(df: DataFrame, text: str = "text") -> DataFrame:
 
     The base rules ask for MIN_WORDS words and at most MAX_REPEATED_PERCENT of them in
     repeated passages of PASSAGE_WORDS. A text is kept if it also stays within the limits
-    on all it repeats and on its longest repeat.
+    on all it repeats and on its longest repeat. Earlier columns of these names are replaced.
     """
     words, repeated, longest = F.col("n_words"), F.col("n_repeat_words"), F.col("longest_repeat")
-    measured = measure_repetition(df, text, "_measures")
+    # Whole rows stay in one column, so that none of their names can clash with ours.
+    rows = df.drop(*MEASURES, "base_failed", "kept").select(F.struct("*").alias("row"), F.col(text).alias("text"))
     return (
-        measured.select(*df.columns, "_measures.*")
+        measure_repetition(rows)
+        .select("row", "measures.*")
         .withColumn("base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words))
         .withColumn(
             "kept",
@@ -171,4 +173,5 @@ def apply_quality_rules(df: DataFrame, text: str = "text") -> DataFrame:
             & (100 * repeated <= MAX_COVERED_PERCENT * words)
             & ((longest <= MAX_REPEAT_WORDS) | (100 * longest <= MAX_REPEAT_PERCENT * words)),
         )
+        .select("row.*", *MEASURES, "base_failed", "kept")
     )

@@ -247,9 +247,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``kept`` (binary, the bytes that stay) and ``removed`` (start and end of each cut, in bytes)."""
-    keyed = df.withColumn("_doc", F.xxhash64(id_col, text))
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    """Add ``kept`` (binary, the bytes that stay) and ``removed`` (start and end of each cut, in bytes).
+
+    Earlier columns of these names are replaced.
+    """
+    # Whole rows stay in one column, so that none of their names can clash with ours.
+    keyed = df.drop("kept", "removed").select(
+        F.struct("*").alias("row"), F.xxhash64(id_col, text).alias("_doc"), F.col(text).alias("text")
+    )
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     spans = (
         repeated_spans(keyed.select(F.col("_doc").alias("doc"), data.alias("data")))
         .groupBy("doc")
@@ -275,4 +281,4 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text: str = "text") ->
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("removed", pa.list_(span))]))
 
     joined = keyed.join(spans, F.col("_doc") == F.col("doc"), "left").withColumn("_cut", cut(data, F.col("_runs")))
-    return joined.select(*[F.col(c) for c in df.columns], "_cut.kept", "_cut.removed")
+    return joined.select("row.*", "_cut.kept", "_cut.removed")
