@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # What a worker remembers of each kind before it starts afresh, and the longest key kept.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 300_000
 MEMO_KEY = 64
 
 
