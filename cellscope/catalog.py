@@ -17,24 +17,31 @@ from cellscope.operators import baseline as bl
 from cellscope.operators import cohorts as co
 from cellscope.operators import followup as fu
 from cellscope.operators import frequencies as fq
+from cellscope.operators import history as hs
 from cellscope.operators import ingest as ig
 from cellscope.operators import model as md
 from cellscope.operators import quality as ql
 from cellscope.operators import quarantine as qr
 from cellscope.operators import ranking as rk
 from cellscope.operators import reconcile as rc
+from cellscope.operators import repair as rr
 from cellscope.operators import reporting as rp
+from cellscope.operators import resent as rt
 from cellscope.operators import sheet_faults as sf
 from cellscope.operators import stats as st
 from cellscope.plans import cohort_tables as ct
 from cellscope.plans import corrections as cr
+from cellscope.plans import handover as ho
 from cellscope.plans import load as ld
 from cellscope.plans import publish as pb
+from cellscope.plans import repair as rj
+from cellscope.plans import sample_log as sl
 from cellscope.plans import upsert as up
 from cellscope.plans import verify as vf
 from cellscope.plans import view as vw
 from cellscope.session import fresh_output_dir
 from cellscope.sources import results as rs
+from cellscope.sources import store
 from cellscope.sources.tables import read_sheets, read_trial_tables, table_row_counts
 from cellscope.streaming import sheet_stream as ss
 
@@ -378,6 +385,39 @@ def load_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.load_and_publish(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "load-and-publish"))
 
 
+def load_later_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the first uploads, then the re-sent ones on top; returns the samples that these changed."""
+    log = sl.SampleLog(spark, fresh_output_dir(spark, "sample-log"))
+    log.load(read_sheets(spark, data_dir))
+    return log.load(read_sheets(spark, data_dir, "resent_"))
+
+
+def site_reupload_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rt.reupload_effect(read_sheets(spark, data_dir), read_sheets(spark, data_dir, "resent_"))
+
+
+def sample_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the history into a fresh folder; returns it read back."""
+    history = {"sample_history": hs.sample_history(read_sheets(spark, data_dir))}
+    folder = store.write_version(spark, fresh_output_dir(spark, "sample-history"), history)
+    return spark.read.parquet(f"{folder}/sample_history")
+
+
+def project_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the CSV files of each project into a fresh folder; returns their records."""
+    return ho.project_handover(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "handover"))
+
+
+def copied_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rr.copied_counts(_trial(spark, data_dir))
+
+
+def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs the stored tables into a fresh folder; returns the rows that had to go."""
+    names = ("trial_projects", "trial_patients", "trial_samples", "trial_counts")
+    return rj.repair_stored_tables(spark, _trial(spark, data_dir), fresh_output_dir(spark, "repair"), names)
+
+
 def site_correction_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes one list per site into a fresh folder; returns all of them read back."""
     return cr.write_correction_lists(spark, read_sheets(spark, data_dir), fresh_output_dir(spark, "corrections"))

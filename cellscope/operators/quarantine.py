@@ -22,14 +22,8 @@ class QuarantineResult(NamedTuple):
     tables: BuiltTables
 
 
-def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Every typed line with the first rule it breaks (NULL when it passes).
-
-    Rules in order: its file lacks a required column; a required value is NULL;
-    a numeric field is not a number; its sample appears on another passing line
-    with different typed values (then all such lines go). Repeats with identical
-    values pass.
-    """
+def own_faults(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every typed line with the first rule that it breaks by itself or through its file's header."""
     incomplete_files = required_columns(files).select("file_id").distinct().withColumn("_no_col", F.lit(True))
     flagged = lines.join(incomplete_files, "file_id", "left")
     missing_value = F.lit(False)
@@ -40,7 +34,11 @@ def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
         .when(missing_value, F.lit("missing_value"))
         .when(F.col("bad"), F.lit("non_numeric"))
     )
-    staged = flagged.withColumn("reason", first_three).drop("_no_col")
+    return flagged.withColumn("reason", first_three).drop("_no_col")
+
+
+def with_conflicts(staged: DataFrame) -> DataFrame:
+    """``own_faults`` with a reason also for passing lines that contradict each other on a sample."""
     # Two or more distinct versions of a sample exist exactly when min and max differ.
     version = F.struct(*[F.col(c) for c in INPUT_COLUMNS])
     conflicted = (
@@ -58,6 +56,17 @@ def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
     ).drop("_conflict")
 
 
+def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every typed line with the first rule it breaks (NULL when it passes).
+
+    Rules in order: its file lacks a required column; a required value is NULL;
+    a numeric field is not a number; its sample appears on another passing line
+    with different typed values (then all such lines go). Repeats with identical
+    values pass.
+    """
+    return with_conflicts(own_faults(lines, files))
+
+
 def quarantine_load(lines: DataFrame, files: DataFrame) -> QuarantineResult:
     """Split lines into quarantined (with reason) and accepted; build tables from accepted."""
     # Worked out once: the quarantine and each of the four tables start from them.

@@ -92,6 +92,29 @@ def running_totals(
     return joined.select(*keep, *outputs)
 
 
+def with_row_before(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row before in the same group, NULL for a group's first row.
+
+    ``order_cols`` must be unique within a group. Rows are sorted into slices, so a group of
+    any size is spread over many tasks; a slice's first row looks at the last one before it.
+    """
+    group, order = list(group_cols), [*group_cols, *order_cols]
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = durable(df.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id()))
+    in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order_cols)
+    last = F.struct(*group, value)
+    ends = placed.groupBy(_SLICE).agg(F.max_by(last, F.struct(*order)).alias("_end"))
+    # One row per slice; empty slices have none.
+    ends = ends.select(_SLICE, F.lag("_end").over(Window.orderBy(_SLICE)).alias("_end"))
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_end.{c}"))
+    before = F.when(F.row_number().over(in_slice) > 1, F.lag(value).over(in_slice)).when(
+        F.col("_end").isNotNull() & same, F.col(f"_end.{value}")
+    )
+    return placed.join(ends, _SLICE).select(*df.columns, before.alias(name))
+
+
 def number_rows(
     df: DataFrame,
     order_cols: Sequence[str | Column],

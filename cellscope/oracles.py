@@ -22,6 +22,7 @@ ORACLE_FILES: dict[str, str] = {
     "check_unique": "operators/sql/check_unique.sql",
     "coerce_types": "operators/sql/coerce_types.sql",
     "cohort_size_by_group": "operators/sql/cohort_size_by_group.sql",
+    "copied_counts": "operators/sql/copied_counts.sql",
     "csv_scan": "operators/sql/csv_scan.sql",
     "dedupe_first": "operators/sql/dedupe_first.sql",
     "key_lookup": "operators/sql/key_lookup.sql",
@@ -32,6 +33,7 @@ ORACLE_FILES: dict[str, str] = {
     "load_samples": "operators/sql/load_samples.sql",
     "patient_conflicts": "operators/sql/patient_conflicts.sql",
     "relative_frequency": "operators/sql/relative_frequency.sql",
+    "repair_stored_tables": "operators/sql/repair_stored_tables.sql",
     "required_columns": "operators/sql/required_columns.sql",
     "response_arms": "operators/sql/response_arms.sql",
     "response_cohort": "operators/sql/response_cohort.sql",

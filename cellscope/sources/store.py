@@ -46,15 +46,18 @@ def write_version(
     return folder
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version folder under ``root``, or None when there is none."""
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """The names of all committed versions under ``root``, oldest first."""
     try:
         markers = spark.read.text(f"{root.rstrip('/')}/*/{MARKER}")
     except Exception as exc:  # the pattern matches nothing yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
+            return []
         raise
-    row = markers.agg(F.max("value").alias("v")).first()
-    if row is None or row["v"] is None:
-        return None
-    return f"{root.rstrip('/')}/{row['v']}"
+    return [row["value"] for row in markers.orderBy("value").collect()]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder under ``root``, or None when there is none."""
+    versions = committed_versions(spark, root)
+    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None

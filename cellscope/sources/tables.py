@@ -76,10 +76,10 @@ def read_built_tables(spark: SparkSession, tables_dir: str) -> TrialTables:
     return TrialTables(**frames)
 
 
-def read_sheets(spark: SparkSession, data_dir: str) -> SheetTables:
-    """Read ``sheet_files`` and ``sheet_rows`` with their fixed schemas."""
-    files = spark.read.schema(SHEET_FILES_SCHEMA).parquet(_path(data_dir, "sheet_files"))
-    rows = spark.read.schema(SHEET_ROWS_SCHEMA).parquet(_path(data_dir, "sheet_rows"))
+def read_sheets(spark: SparkSession, data_dir: str, prefix: str = "sheet_") -> SheetTables:
+    """Read ``{prefix}files`` and ``{prefix}rows`` with their fixed schemas."""
+    files = spark.read.schema(SHEET_FILES_SCHEMA).parquet(_path(data_dir, prefix + "files"))
+    rows = spark.read.schema(SHEET_ROWS_SCHEMA).parquet(_path(data_dir, prefix + "rows"))
     return SheetTables(files=files, rows=rows)
 
 
