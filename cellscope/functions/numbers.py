@@ -15,6 +15,11 @@ def is_number_text(col: Column) -> Column:
     return col.rlike(NUMBER_TEXT)
 
 
+def integer_part(col: Column) -> Column:
+    """The integer part of number text; empty for other text."""
+    return F.regexp_extract(col, r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$", 1)
+
+
 def truncated_long(col: Column) -> Column:
     """Number text truncated toward zero ('7.9' -> 7, '-0.5' -> 0); other text -> NULL."""
     integer_part = F.regexp_extract(col, _INTEGER_PART, 1)

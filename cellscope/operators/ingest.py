@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellscope.functions.labels import null_if_missing
-from cellscope.functions.numbers import non_numeric, truncated_long
+from cellscope.functions.numbers import integer_part
 from cellscope.operators.ranking import dense_ids, number_rows
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, POPULATIONS
+from cellscope.session import saved
 from cellscope.sources.tables import TrialTables
 
 LINE_KEY = ("file_id", "line_no")
@@ -28,11 +29,11 @@ def csv_scan(rows: DataFrame) -> DataFrame:
 
     Fields are taken by name; an absent column is already NULL. Extra columns
     such as ``notes`` are not carried. Copies are rare, so the lines are shuffled
-    once by their key and deduplicated there; a map-side combine would only add
-    a sort of every row for little reduction.
+    once by their key and numbered there; an aggregation would carry every field
+    through its buffers for little reduction.
     """
-    keyed = rows.select(*LINE_KEY, *INPUT_COLUMNS).repartition(*LINE_KEY)
-    distinct = keyed.dropDuplicates(list(LINE_KEY))
+    copies = Window.partitionBy(*LINE_KEY).orderBy(*LINE_KEY)
+    distinct = rows.select(*LINE_KEY, *INPUT_COLUMNS, F.row_number().over(copies).alias("_copy")).where("_copy = 1")
     return distinct.select(*LINE_KEY, *[null_if_missing(F.col(c)).alias(c) for c in INPUT_COLUMNS])
 
 
@@ -54,13 +55,14 @@ def coerce_types(scanned: DataFrame, extra_cols: Sequence[str] = ()) -> DataFram
     ``bad`` is true when any numeric field held text that is not a number; such a
     field becomes NULL. ``extra_cols`` are carried along.
     """
+    # One expression over all numeric fields keeps the generated code small enough to be compiled.
+    numbers = F.transform(F.array(*NUMERIC_FIELDS), integer_part)
     typed = [
-        truncated_long(F.col(c)).alias(c) if c in NUMERIC_FIELDS else F.col(c) for c in INPUT_COLUMNS
+        F.get("_numbers", F.lit(NUMERIC_FIELDS.index(c))).try_cast("long").alias(c) if c in NUMERIC_FIELDS else F.col(c)
+        for c in INPUT_COLUMNS
     ]
-    bad = F.lit(False)
-    for c in NUMERIC_FIELDS:
-        bad = bad | F.coalesce(non_numeric(F.col(c)), F.lit(False))
-    return scanned.select(*LINE_KEY, *typed, bad.alias("bad"), *extra_cols)
+    bad = F.exists("_numbers", lambda text: text.isNotNull() & (text == ""))
+    return scanned.withColumn("_numbers", numbers).select(*LINE_KEY, *typed, bad.alias("bad"), *extra_cols)
 
 
 def with_file_order(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -152,34 +154,50 @@ def unpivot_counts(lines: DataFrame, populations: Sequence[str] = POPULATIONS) -
     ).withColumnRenamed("sample", "sample_id")
 
 
-def load_cell_counts(lines: DataFrame, files: DataFrame, numbered: bool = True) -> DataFrame:
+def load_cell_counts(
+    lines: DataFrame, files: DataFrame, numbered: bool = True, one_line_each: bool = False
+) -> DataFrame:
     """Long count rows of every line with a sample, numbered by sample, population, file order.
 
     With ``numbered=False`` cell_count_id is left NULL, for consumers that only read
-    the counts (the numbering is a full distributed sort of every count row).
+    the counts (the numbering is a full distributed sort of every line). ``one_line_each``
+    says that no sample is on two lines.
     """
     keyed = lines.where(F.col("sample").isNotNull())
     if not numbered:
         long = unpivot_counts(keyed)
         return long.select(F.lit(None).cast("long").alias("cell_count_id"), "sample_id", "population", "count")
-    long = unpivot_counts(with_file_order(keyed, files))
-    ids = number_rows(long, ["sample_id", "population", *FILE_ORDER], "cell_count_id")
-    return ids.select("cell_count_id", "sample_id", "population", "count")
+    # Each line gives one row per population, so numbering the lines settles the ids of all rows.
+    narrow = with_file_order(keyed, files).select("sample", *FILE_ORDER, *POPULATIONS)
+    lines = number_rows(narrow, ["sample", *FILE_ORDER], "_line")
+    if not one_line_each:
+        repeated = lines.groupBy("sample").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        lines = lines.join(saved(repeated), "sample", "left")
+    else:
+        lines = lines.withColumns({"_first": F.col("_line"), "_n": F.lit(1)})
+    first, n = F.coalesce("_first", "_line"), F.coalesce("_n", F.lit(1))
+    before = (first - 1) * len(POPULATIONS) + F.col("_line") - first + 1
+    rows = [
+        F.struct((before + n * place).cast("long").alias("cell_count_id"), F.lit(p).alias("population"), F.col(p).alias("count"))
+        for place, p in enumerate(sorted(POPULATIONS))
+    ]
+    return lines.select(F.col("sample").alias("sample_id"), F.explode(F.array(*rows)).alias("_row")).select(
+        "_row.cell_count_id", "sample_id", "_row.population", "_row.count"
+    )
 
 
 def build_tables(
     lines: DataFrame,
     files: DataFrame,
-    cell_count_lines: DataFrame | None = None,
     number_counts: bool = True,
+    one_line_each: bool = False,
 ) -> BuiltTables:
-    """All four tables from typed lines; counts come from ``cell_count_lines`` when given."""
+    """All four tables from typed lines; ``one_line_each`` says that no sample is on two of them."""
     projects = load_projects(lines)
-    keys = _patient_keys(lines, files, projects)
+    keys = saved(_patient_keys(lines, files, projects))
     patients = keys.select("patient_id", "project_id", F.col("subject").alias("subject_code"), "age", "sex")
-    samples = _samples_from(dedupe_first(lines, files), keys)
-    count_lines = cell_count_lines if cell_count_lines is not None else lines
-    counts = load_cell_counts(count_lines, files, numbered=number_counts)
+    samples = _samples_from(lines if one_line_each else dedupe_first(lines, files), keys)
+    counts = load_cell_counts(lines, files, number_counts, one_line_each)
     return BuiltTables(projects, patients, samples, counts)
 
 

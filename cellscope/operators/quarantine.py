@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellscope.operators.ingest import BuiltTables, build_tables, dedupe_first, required_columns
+from cellscope.operators.ingest import LINE_KEY, BuiltTables, build_tables, dedupe_first, required_columns
 from cellscope.functions.numbers import non_numeric, truncated_long
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, REQUIRED_VALUES
-from cellscope.session import durable
+from cellscope.session import saved
 
 # Why a line is set aside, in the order in which the rules are tried.
 REASONS = ("missing_column", "missing_value", "non_numeric", "conflicting_sample")
@@ -20,6 +20,7 @@ class QuarantineResult(NamedTuple):
     quarantine: DataFrame  # file_id, line_no, reason
     accepted: DataFrame  # accepted typed lines
     tables: BuiltTables
+    first: DataFrame  # the first accepted line of each sample
 
 
 def own_faults(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -39,21 +40,28 @@ def own_faults(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def with_conflicts(staged: DataFrame) -> DataFrame:
     """``own_faults`` with a reason also for passing lines that contradict each other on a sample."""
+    return _with_repeats(staged).drop("repeated")
+
+
+def _with_repeats(staged: DataFrame) -> DataFrame:
+    """``with_conflicts`` that also says whether a line's sample is on several passing lines."""
+    staged = saved(staged)
+    passing = staged.where(F.col("reason").isNull())
+    # Few samples are repeated. Their names are found first, so that only their lines are compared.
+    names = saved(passing.groupBy("sample").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("sample"))
     # Two or more distinct versions of a sample exist exactly when min and max differ.
     version = F.struct(*[F.col(c) for c in INPUT_COLUMNS])
-    conflicted = (
-        staged.where(F.col("reason").isNull())
+    repeated = saved(
+        passing.join(names, "sample", "left_semi")
         .groupBy("sample")
         .agg((F.min(version) != F.max(version)).alias("_conflict"))
-        .where(F.col("_conflict"))
     )
-    joined = staged.join(conflicted, "sample", "left")
-    return joined.withColumn(
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("reason")).when(
-            F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("conflicting_sample")
-        ),
-    ).drop("_conflict")
+    return (
+        staged.join(repeated, "sample", "left")
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("_conflict"), F.lit("conflicting_sample"))))
+        .withColumn("repeated", F.col("_conflict").isNotNull())
+        .drop("_conflict")
+    )
 
 
 def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -69,14 +77,23 @@ def line_reasons(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def quarantine_load(lines: DataFrame, files: DataFrame) -> QuarantineResult:
     """Split lines into quarantined (with reason) and accepted; build tables from accepted."""
-    # Worked out once: the quarantine and each of the four tables start from them.
-    reasons = durable(line_reasons(lines, files))
+    reasons = _with_repeats(own_faults(lines, files))
     quarantine = reasons.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
-    accepted = reasons.where(F.col("reason").isNull()).drop("reason")
-    # Accepted repeats of a sample are identical, so one line per sample feeds the counts.
-    first = dedupe_first(accepted, files)
-    tables = build_tables(accepted, files, cell_count_lines=first)
-    return QuarantineResult(quarantine, accepted, tables)
+    accepted = reasons.where(F.col("reason").isNull()).drop("reason", "repeated")
+    # Accepted repeats of a sample are identical, so its first line feeds all four tables.
+    first = saved(_first_accepted(reasons, files))
+    return QuarantineResult(quarantine, accepted, build_tables(first, files, one_line_each=True), first)
+
+
+def _first_accepted(reasons: DataFrame, files: DataFrame) -> DataFrame:
+    accepted = reasons.where(F.col("reason").isNull())
+    once = accepted.where(~F.col("repeated")).select(*LINE_KEY, *INPUT_COLUMNS)
+    return once.unionByName(dedupe_first(accepted.where("repeated"), files))
+
+
+def accepted_samples(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The first line in file order of every sample that ``quarantine_load`` loads."""
+    return _first_accepted(_with_repeats(own_faults(lines, files)), files)
 
 
 def full_refresh_violations(lines: DataFrame, files: DataFrame, scanned: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellscope.session import durable, held
+from cellscope.session import held, saved
 
 _SLICE = "_slice"
 
@@ -66,7 +66,7 @@ def running_totals(
         *[F.sum(f"_w_{name}").over(whole).alias(f"_tot_{name}") for name in weight_exprs],
     )
     # The slice numbers must mean the same rows in both uses below.
-    local = durable(local)
+    local = saved(local)
 
     per_slice = local.groupBy(_SLICE, *group).agg(
         *[F.first(f"_tot_{name}").alias(f"_tot_{name}") for name in weight_exprs]
@@ -100,7 +100,7 @@ def with_row_before(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """
     group, order = list(group_cols), [*group_cols, *order_cols]
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = durable(df.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id()))
+    placed = saved(df.repartitionByRange(slices, *order).withColumn(_SLICE, F.spark_partition_id()))
     in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order_cols)
     last = F.struct(*group, value)
     ends = placed.groupBy(_SLICE).agg(F.max_by(last, F.struct(*order)).alias("_end"))
@@ -131,7 +131,7 @@ def number_rows(
     # Sorted slices number their own rows; only the slice sizes are needed besides.
     order = _as_columns(order_cols)
     slices = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = durable(
+    placed = saved(
         df.repartitionByRange(slices, *order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
     )
     # monotonically_increasing_id holds the slice above bit 33 and the row in the slice below.
@@ -230,7 +230,7 @@ def running_counts(
         return _running(batches, group, value, counts, TaskContext.get().partitionId())
 
     sums = [f"cum_{c} long" for c in counts]
-    local = durable(ordered.mapInArrow(running, ", ".join([*kinds.values(), *sums, f"{_SLICE} int"])))
+    local = saved(ordered.mapInArrow(running, ", ".join([*kinds.values(), *sums, f"{_SLICE} int"])))
 
     per_slice = local.groupBy(_SLICE, *group).agg(*[F.sum(c).alias(c) for c in counts])
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

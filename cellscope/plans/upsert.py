@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellscope.operators.ingest import FILE_ORDER, with_file_order
-from cellscope.operators.quarantine import line_reasons
+from cellscope.operators.quarantine import accepted_samples, line_reasons
 from cellscope.operators.ingest import dedupe_first
 from cellscope.operators.ranking import number_rows
 from cellscope.schema import LABEL_FIELDS, POPULATIONS
-from cellscope.session import durable
+from cellscope.session import saved
 from cellscope.sources.store import write_version
 from cellscope.sources.tables import TrialTables
 
@@ -82,7 +82,11 @@ def merge_tables(tables: TrialTables, accepted: DataFrame, files: DataFrame) ->
     largest stored one, numbered in key order, so rerunning with the same input
     yields the same tables.
     """
-    first = dedupe_first(accepted, files)
+    return _merge_samples(tables, dedupe_first(accepted, files), files)
+
+
+def _merge_samples(tables: TrialTables, first: DataFrame, files: DataFrame) -> MergedTables:
+    """``merge_tables`` from the first accepted line of each sample; its repeats are identical."""
     sheet = sheet_wide(first)
 
     new_codes = (
@@ -95,7 +99,7 @@ def merge_tables(tables: TrialTables, accepted: DataFrame, files: DataFrame) ->
     )
     projects = tables.projects.unionByName(added_projects)
 
-    keyed = with_file_order(accepted, files)
+    keyed = with_file_order(first, files)
     first_seen = keyed.groupBy("project", "subject").agg(
         F.min_by(F.struct("age", "sex"), F.struct(*[F.col(c) for c in FILE_ORDER])).alias("_first")
     )
@@ -147,20 +151,20 @@ def incremental_upsert(
 ) -> DataFrame:
     """The merged wide view; with ``store_root`` the merged tables are committed there too."""
     # Worked out once for the view and all four tables.
-    accepted = durable(accepted_lines(durable(lines), files))
+    first = saved(accepted_samples(lines, files))
     if store_root is not None:
-        merged = merge_tables(tables, accepted, files)
+        merged = _merge_samples(tables, first, files)
         write_version(
             spark,
             store_root,
             {"projects": merged.projects, "patients": merged.patients, "samples": merged.samples, "cell_counts": merged.counts},
         )
-    return merged_wide(sheet_wide(dedupe_first(accepted, files)), stored_wide(tables))
+    return merged_wide(sheet_wide(first), stored_wide(tables))
 
 
 def stored_vs_sheet_drift(tables: TrialTables, lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every (sample, field) whose stored value differs from the accepted sheet value."""
-    sheet = sheet_wide(dedupe_first(accepted_lines(lines, files), files))
+    sheet = sheet_wide(accepted_samples(lines, files))
     stored = stored_wide(tables)
     both = stored.alias("st").join(sheet.alias("sh"), "sample_id", "inner")
     pairs = F.array(

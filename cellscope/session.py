@@ -78,3 +78,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     folder = fresh_output_dir(df.sparkSession, job)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept as compressed columns in the shared folder.
+
+    They take a fraction of the room of ``durable`` rows, which suits whole tables. Without
+    a shared folder they are kept as ``durable`` keeps them.
+    """
+    return durable(df) if shared_dir(df.sparkSession) is None else written(df, "rows")
