@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellscope.operators.cohorts import response_cohort_rows
-from cellscope.operators.ingest import LINE_KEY, coerce_types, csv_scan, dedupe_first
+from cellscope.operators.ingest import LINE_KEY, coerce_types, csv_scan
 from cellscope.operators.quarantine import quarantine_load
 from cellscope.operators.stats import response_comparison
 from cellscope.schema import INPUT_COLUMNS, POPULATIONS, SHEET_FILES_SCHEMA, SHEET_ROWS_SCHEMA
-from cellscope.session import durable
 from cellscope.sources.store import latest_version, write_version
 
 STREAM_STATS_COLUMNS = (
@@ -94,9 +93,7 @@ class SheetStream:
     def commit(self) -> str:
         """Derive all tables from the lines that have arrived; returns the new version's folder."""
         files = self.spark.read.schema(SHEET_FILES_SCHEMA).parquet(self.files_path)
-        lines = durable(self.lines())
-        result = quarantine_load(lines, files)
-        first = dedupe_first(result.accepted, files)
+        result = quarantine_load(self.lines(), files)
         cohort = response_cohort_rows(result.tables.as_trial_tables())
         stats = response_comparison(cohort).select(*STREAM_STATS_COLUMNS)
         return write_version(
@@ -108,7 +105,7 @@ class SheetStream:
                 "patients": result.tables.patients,
                 "samples": result.tables.samples,
                 "cell_counts": result.tables.counts,
-                "relative_frequency": accepted_percentages(first),
+                "relative_frequency": accepted_percentages(result.first),
                 "response_stats": stats,
             },
         )
