@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellscope.operators.ingest import LINE_KEY, coerce_types, csv_scan, dedupe_first
-from cellscope.plans.upsert import accepted_lines
+from cellscope.operators.ingest import LINE_KEY, coerce_types, csv_scan
+from cellscope.operators.quarantine import accepted_samples
 from cellscope.schema import INPUT_COLUMNS
-from cellscope.session import durable
+from cellscope.session import saved
 from cellscope.sources.results import write_csv_version
 from cellscope.sources.tables import SheetTables
 
@@ -27,9 +27,9 @@ def project_handover(spark: SparkSession, sheets: SheetTables, root: str) -> Dat
     Notes come from the sample's first accepted line. The newest committed version under
     ``root`` replaces earlier handovers; its ``samples`` folder has one folder per project.
     """
-    first = dedupe_first(accepted_lines(coerce_types(csv_scan(sheets.rows)), sheets.files), sheets.files)
+    first = accepted_samples(coerce_types(csv_scan(sheets.rows)), sheets.files)
     notes = sheets.rows.select(*LINE_KEY, "notes").dropDuplicates(list(LINE_KEY))
-    samples = durable(first.join(notes, list(LINE_KEY)).select(*FIELDS))
+    samples = saved(first.join(notes, list(LINE_KEY)).select(*FIELDS))
     # Sorted slices: few files per project, and a large project is written by many tasks.
     filed = samples.withColumn("_project", F.col("project")).repartitionByRange("project", "sample")
     write_csv_version(spark, root, {"samples": filed}, partition_by={"samples": ["_project"]})
