@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellscope.operators.ingest import coerce_types, csv_scan
 from cellscope.operators.quarantine import line_reasons
-from cellscope.session import durable
+from cellscope.session import saved
 from cellscope.sources.tables import SheetTables
 
 
@@ -22,7 +22,7 @@ def reupload_effect(first: SheetTables, resent: SheetTables) -> DataFrame:
     newest = files.groupBy("file_name").agg(
         F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("new_file_id")
     )
-    newest = durable(newest)
+    newest = saved(newest)
     replaced = first.files.join(newest, "file_name").where("file_id != new_file_id").select("file_id", "site", "new_file_id")
     before = line_reasons(coerce_types(csv_scan(first.rows)), first.files).where("reason IS NOT NULL")
 
