@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellscope.operators.ingest import coerce_types, required_columns
 from cellscope.operators.quarantine import REASONS, line_reasons
 from cellscope.schema import INPUT_COLUMNS, NUMERIC_FIELDS, REQUIRED_VALUES
-from cellscope.session import durable
+from cellscope.session import saved
 
 FAULT_COLUMNS = ("site", "file_id", "line_no", "column_name", "issue", "raw_value")
 
@@ -46,7 +46,7 @@ def faults_to_correct(scanned: DataFrame, files: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("raw_value"),
     )
     lines = coerce_types(scanned.withColumn("_raw", F.struct(*NUMERIC_FIELDS)), extra_cols=["_raw"])
-    rejected = durable(line_reasons(lines, files).where("reason != 'missing_column'"))
+    rejected = saved(line_reasons(lines, files).where("reason != 'missing_column'"))
     differing = (
         rejected.where("reason = 'conflicting_sample'")
         .groupBy(F.col("sample").alias("_sample"))
