@@ -1,9 +1,9 @@
 """Ingest sheet lines as they arrive, keeping the quarantine and the four tables current.
 
 The stream reads new ``sheet_rows`` files from a landing folder. A micro-batch types its
-own lines and appends them to a line log; it reads nothing of what came before. A line
-delivered twice, or a batch replayed after a restart, adds copies that readers drop by
-their key, so nothing is lost or counted twice.
+own lines and appends them to a line log; it reads nothing of what came before and shuffles
+nothing. A line delivered twice, or a batch replayed after a restart, adds copies that readers
+count once, so nothing is lost or counted twice.
 
 ``commit`` derives the quarantine, the four tables, the per-sample percentages and the
 responder statistics from the log and commits them as one new version. Dense ids and
@@ -15,6 +15,7 @@ The last version equals the batch load over the same lines.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellscope.operators.cohorts import response_cohort_rows
-from cellscope.operators.ingest import LINE_KEY, coerce_types, csv_scan
+from cellscope.operators.ingest import LINE_KEY, coerce_types, scan_as_delivered
 from cellscope.operators.quarantine import quarantine_load
 from cellscope.operators.stats import response_comparison
 from cellscope.schema import INPUT_COLUMNS, POPULATIONS, SHEET_FILES_SCHEMA, SHEET_ROWS_SCHEMA
@@ -40,11 +41,11 @@ STREAM_STATS_COLUMNS = (
 )
 
 
-def accepted_percentages(first_lines: DataFrame) -> DataFrame:
+def accepted_percentages(first_lines: DataFrame, extra_cols: Sequence[str] = ()) -> DataFrame:
     """(sample, population) rows of accepted samples: count, total of the five, percentage."""
     total = sum((F.col(p) for p in POPULATIONS[1:]), F.col(POPULATIONS[0]))
     long = first_lines.withColumn("total_count", total.cast("long")).unpivot(
-        ["sample", "total_count"], list(POPULATIONS), "population", "count"
+        ["sample", "total_count", *extra_cols], list(POPULATIONS), "population", "count"
     )
     return long.select(
         "sample",
@@ -52,6 +53,7 @@ def accepted_percentages(first_lines: DataFrame) -> DataFrame:
         "count",
         "total_count",
         (F.try_divide(F.col("count"), F.col("total_count")) * F.lit(100.0)).alias("percentage"),
+        *extra_cols,
     )
 
 
@@ -84,7 +86,7 @@ class SheetStream:
 
     def append_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Type the batch's lines and add them to the log."""
-        coerce_types(csv_scan(batch)).write.mode("append").parquet(self.lines_path)
+        coerce_types(scan_as_delivered(batch)).write.mode("append").option("compression", "zstd").parquet(self.lines_path)
 
     def lines(self) -> DataFrame:
         """Every typed line that has arrived, once."""
@@ -93,9 +95,8 @@ class SheetStream:
     def commit(self) -> str:
         """Derive all tables from the lines that have arrived; returns the new version's folder."""
         files = self.spark.read.schema(SHEET_FILES_SCHEMA).parquet(self.files_path)
-        result = quarantine_load(self.lines(), files)
-        cohort = response_cohort_rows(result.tables.as_trial_tables())
-        stats = response_comparison(cohort).select(*STREAM_STATS_COLUMNS)
+        result = quarantine_load(self.spark.read.parquet(self.lines_path), files)
+        stats = response_comparison(response_cohort_rows(result.tables.as_trial_tables())).select(*STREAM_STATS_COLUMNS)
         return write_version(
             self.spark,
             self.versions_root,
