@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellscope.operators.cohorts import response_cohort_rows
+from cellscope.functions.labels import fold_lower
+from cellscope.operators.cohorts import response_predicate
 from cellscope.operators.ingest import LINE_KEY, coerce_types, scan_as_delivered
 from cellscope.operators.quarantine import quarantine_load
 from cellscope.operators.stats import response_comparison
@@ -57,6 +58,12 @@ def accepted_percentages(first_lines: DataFrame, extra_cols: Sequence[str] = ())
     )
 
 
+def accepted_cohort(first_lines: DataFrame) -> DataFrame:
+    """Response-cohort rows of accepted samples, straight from their lines: each holds all its counts."""
+    rows = accepted_percentages(first_lines.where(response_predicate()), ["response"])
+    return rows.withColumns({"response": fold_lower("response"), "cell_count_id": F.lit(None).cast("long")})
+
+
 @dataclass
 class SheetStream:
     """A restartable ingest stream.
@@ -96,7 +103,7 @@ class SheetStream:
         """Derive all tables from the lines that have arrived; returns the new version's folder."""
         files = self.spark.read.schema(SHEET_FILES_SCHEMA).parquet(self.files_path)
         result = quarantine_load(self.spark.read.parquet(self.lines_path), files)
-        stats = response_comparison(response_cohort_rows(result.tables.as_trial_tables())).select(*STREAM_STATS_COLUMNS)
+        stats = response_comparison(accepted_cohort(result.first)).select(*STREAM_STATS_COLUMNS)
         return write_version(
             self.spark,
             self.versions_root,
