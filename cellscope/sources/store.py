@@ -36,7 +36,8 @@ def write_version(
     version = new_version()
     folder = f"{root.rstrip('/')}/{version}"
     for name, frame in tables.items():
-        writer = frame.write.format(fmt).options(**(options or {}))
+        packed = {"compression": "zstd"} if fmt == "parquet" else {}
+        writer = frame.write.format(fmt).options(**packed | dict(options or {}))
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.mode("errorifexists").save(f"{folder}/{name}")
