@@ -354,8 +354,8 @@ def sample_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    sheets, lines = _lines(spark, data_dir)
-    return ql.patient_conflicts(lines, sheets.files)
+    sheets = read_sheets(spark, data_dir)
+    return ql.patient_conflicts(ig.coerce_types(ig.scan_as_delivered(sheets.rows)), sheets.files)
 
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:

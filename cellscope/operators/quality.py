@@ -105,13 +105,18 @@ def sample_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def patient_conflicts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Patients whose lines disagree on age or sex (NULL is a value), with the kept first value."""
+    """Patients whose lines disagree on age or sex (NULL is a value), with the kept first value.
+
+    Lines with equal values are merged where they are read, so few rows are left to shuffle and
+    sort. Lines delivered twice change nothing and may stay.
+    """
     keyed = with_file_order(lines.where(F.col("project").isNotNull() & F.col("subject").isNotNull()), files)
     order = F.struct(*[F.col(c) for c in FILE_ORDER])
-    agg = keyed.groupBy("project", "subject").agg(
-        F.count_distinct(F.struct("age")).alias("n_ages"),
-        F.count_distinct(F.struct("sex")).alias("n_sexes"),
-        F.min_by(F.struct("age", "sex"), order).alias("_kept"),
+    versions = keyed.groupBy("project", "subject", "age", "sex").agg(F.min(order).alias("_seen"))
+    agg = versions.groupBy("project", "subject").agg(
+        F.size(F.collect_set(F.struct("age"))).cast("long").alias("n_ages"),
+        F.size(F.collect_set(F.struct("sex"))).cast("long").alias("n_sexes"),
+        F.min_by(F.struct("age", "sex"), "_seen").alias("_kept"),
     )
     return agg.where((F.col("n_ages") > 1) | (F.col("n_sexes") > 1)).select(
         "project", "subject", "n_ages", "n_sexes", F.col("_kept.age").alias("kept_age"), F.col("_kept.sex").alias("kept_sex")
