@@ -4,10 +4,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from cellscope.operators.ingest import coerce_types, csv_scan, load_cell_counts
+from cellscope.catalog import patient_conflicts
+from cellscope.operators.ingest import coerce_types, csv_scan, load_cell_counts, scan_as_delivered
+from cellscope.operators.quality import patient_conflicts as conflicts_of
 from cellscope.operators.quarantine import quarantine_load
+from cellscope.operators.ranking import number_rows
+from cellscope.operators.reconcile import canonical_form, canonicalize, outer_diff, reconstruct_from_lines
+from cellscope.plans.verify import roundtrip_diff
 from cellscope.schema import POPULATIONS
-from cellscope.session import saved, shared_dir
+from cellscope.session import saved, shared_dir, tasks_for
 from cellscope.sources.tables import read_sheets
 from tests.conftest import data_root
 
@@ -47,3 +52,44 @@ def test_counts_of_repeated_samples_are_numbered_by_population_then_line(spark):
     names = sorted(POPULATIONS)
     expected = [("a", p, 2) for p in names] + [("b", p, n) for p in names for n in (1, 3)]
     assert [tuple(r) for r in rows] == [(i, *row) for i, row in enumerate(expected, 1)]
+
+
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_lines_delivered_twice_count_once_in_a_load(spark):
+    sheets = read_sheets(spark, f"{data_root()}/sf0.001")
+    delivered = saved(coerce_types(scan_as_delivered(sheets.rows.unionByName(sheets.rows))))
+    once, twice = quarantine_load(*_sheets(spark)), quarantine_load(delivered, sheets.files)
+    for a, b in zip([once.quarantine, once.first, *once.tables], [twice.quarantine, twice.first, *twice.tables]):
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert once.accepted.count() == twice.accepted.count()
+
+
+def test_numbering_sorted_rows_moves_none_of_them(spark):
+    assert _exchanges(number_rows(spark.range(5000), ["id"], "n")) == 0
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr("cellscope.session.LINES_PER_TASK", 100)
+    assert tasks_for(spark.range(5001)) == 51
+    assert tasks_for(spark.range(5)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_patients_are_compared_without_sorting_lines_by_their_key(spark):
+    sheets = read_sheets(spark, f"{data_root()}/sf0.001")
+    plan = patient_conflicts(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Expand" not in plan
+    found = patient_conflicts(spark, f"{data_root()}/sf0.001").collect()
+    assert sorted(map(str, found)) == sorted(map(str, conflicts_of(coerce_types(csv_scan(sheets.rows)), sheets.files).collect()))
+
+
+def test_source_and_rebuild_meet_in_one_shuffle_of_the_lines(spark):
+    sheets = read_sheets(spark, f"{data_root()}/sf0.001")
+    found = roundtrip_diff(sheets)
+    assert _exchanges(found) == 1
+    scanned = csv_scan(sheets.rows)
+    rebuilt = canonical_form(reconstruct_from_lines(coerce_types(scanned), sheets.files))
+    expected = outer_diff(canonicalize(scanned).drop("file_id", "line_no"), rebuilt)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
