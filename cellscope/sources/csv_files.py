@@ -93,7 +93,7 @@ def csv_records(spark: SparkSession, folder: str, options: dict[str, str]) -> Da
     def settled(outside: str, inside: str) -> Column:
         return F.when(F.col("starts_inside"), F.col(inside)).otherwise(F.col(outside))
 
-    placed = lines.join(held(parts), ["path", "part"]).select(
+    placed = lines.join(F.broadcast(held(parts)), ["path", "part"]).select(
         "path",
         "modified",
         (F.col("n_before") + settled("n_outside", "n_inside")).alias("line_no"),
@@ -112,8 +112,8 @@ def csv_records(spark: SparkSession, folder: str, options: dict[str, str]) -> Da
 
 def _cell(name: str) -> Column:
     """A column's text: NULL if the file lacks the column, empty if the cell is."""
-    place = F.array_position("names", name)
-    return F.when(place > 0, F.coalesce(F.get("cells", (place - 1).cast("int")), F.lit(""))).alias(name)
+    place = F.col(f"places.{name}")
+    return F.when(place > 0, F.coalesce(F.get("cells", place - 1), F.lit(""))).alias(name)
 
 
 def read_csv_sheets(
@@ -123,8 +123,9 @@ def read_csv_sheets(
 
     Files lie in ``.../site/project/name.csv``, are numbered in the order of their paths and
     count as uploaded when they were last modified. With ``uploads`` (file_id, uploaded_at)
-    they lie in folders named ``file_id=<id>`` and take both from there. A line's number
-    counts the records of its file, the header being 1; blank lines are left out.
+    they are named ``file_id=<id>.csv``, or lie in folders named ``file_id=<id>``, and take both
+    from there. A line's number counts the records of its file, the header being 1; blank lines
+    are left out.
     """
     records = csv_records(spark, folder, {"recursiveFileLookup": "true", "pathGlobFilter": pattern})
     records = written(records, "csv-records")
@@ -134,25 +135,24 @@ def read_csv_sheets(
     parsed = F.from_csv("text", ", ".join(f"{c} string" for c in fields), {"multiLine": "true", "escape": '"'})
 
     def with_cells(of: DataFrame, name: str) -> DataFrame:
-        cells = of.withColumn("_fields", parsed)
-        return cells.withColumn(name, F.array(*[f"_fields.{c}" for c in fields])).drop("_fields", "text")
+        # Taken out of a struct one by one, each field would have its record parsed anew.
+        cells = of.select("*", F.inline(F.array(parsed)))
+        return cells.withColumn(name, F.array(*fields)).drop(*fields, "text")
 
     files = with_cells(headers, "names").drop("line_no")
     if uploads is None:
         files = files.join(dense_ids(files, ["path"], "file_id"), "path").withColumn("uploaded_at", F.col("modified"))
     else:
-        file_id = F.regexp_extract("path", "/file_id=([0-9]+)/", 1).cast("long")
+        file_id = F.regexp_extract("path", r"/file_id=([0-9]+)[/.]", 1).cast("long")
         files = files.withColumn("file_id", file_id).join(uploads.select("file_id", "uploaded_at"), "file_id")
     files = written(files, "csv-files")
+    # Each file's header says once where its cells lie.
+    wanted = [*INPUT_COLUMNS, "notes"]
+    places = F.struct(*[F.array_position("names", c).cast("int").alias(c) for c in wanted]).alias("places")
     rows = (
         with_cells(records.where("line_no > 1"), "cells")
-        .join(files.select("path", "file_id", "names"), "path")
-        .select(
-            "file_id",
-            "line_no",
-            F.col("modified").alias("received_at"),
-            *map(_cell, [*INPUT_COLUMNS, "notes"]),
-        )
+        .join(F.broadcast(files.select("path", "file_id", places)), "path")
+        .select("file_id", "line_no", F.col("modified").alias("received_at"), *map(_cell, wanted))
     )
     name = F.substring_index("path", "/", -3)
     files = files.select(

@@ -49,3 +49,18 @@ def test_records_are_put_together_from_their_lines(spark, scratch, tiny_parts):
 def test_an_empty_folder_of_lines_has_no_records(spark, scratch):
     open(f"{scratch}/empty.csv", "w").close()
     assert csv_records(spark, scratch, {"pathGlobFilter": "*.csv"}).count() == 0
+
+
+def test_each_record_is_parsed_once_whatever_its_files_are_named(spark, scratch):
+    # Made-up lines: the second file has its columns the other way round and lacks the last one.
+    names = [*INPUT_COLUMNS, "notes"]
+    os.makedirs(f"{scratch}/in/file_id=7")
+    for path, header in (("file_id=12.csv", names), ("file_id=7/part.csv", names[-2::-1])):
+        with open(f"{scratch}/in/{path}", "w") as f:
+            f.write(",".join(header) + "\n" + ",".join(f"{n} here" for n in header) + "\n")
+    uploads = spark.sql("SELECT id AS file_id, timestamp'2025-01-01' AS uploaded_at FROM VALUES (7L), (12L) AS t(id)")
+    rows = read_csv_sheets(spark, f"{scratch}/in", uploads).rows
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    found = {r.file_id: [r[n] for n in names] for r in rows.collect()}
+    values = [f"{n} here" for n in names]
+    assert found == {7: [*values[:-1], None], 12: values}
