@@ -15,6 +15,7 @@ from cellscope.schema import POPULATIONS
 from cellscope.session import saved, shared_dir, tasks_for
 from cellscope.sources.tables import read_sheets
 from tests.conftest import data_root
+from tests.fixtures import sheet_tables
 
 
 def _bytes_under(folder):
@@ -93,3 +94,22 @@ def test_source_and_rebuild_meet_in_one_shuffle_of_the_lines(spark):
     rebuilt = canonical_form(reconstruct_from_lines(coerce_types(scanned), sheets.files))
     expected = outer_diff(canonicalize(scanned).drop("file_id", "line_no"), rebuilt)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_any_number_of_disagreeing_patients_is_compared_without_sending_them_to_every_task(spark):
+    # Made-up lines: patients whose lines disagree, repeated samples, fractions, and fields left out.
+    def line(i):
+        fields = {"project": "p", "subject": f"u{i % 7}", "age": str(30 + i % 3), "sex": "MF"[i % 2], "sample": f" s{i % 40}"[i % 2 :]}
+        fields |= {p: f"{i}.{'05'[i % 11 == 0]}" for p in POPULATIONS} | {"response": "nan", "time_from_treatment_start": "7"}
+        return {name: value for name, value in fields.items() if i % 13 or name != ("sample", "subject", "age")[i % 3]}
+
+    lines = [(1 + i % 2, 2 + i // 2, 0, line(i)) for i in range(60)]
+    sheets = sheet_tables(spark, [(1, "s/p/1.csv", "", 1), (2, "s/p/2.csv", "", 0)], lines + lines[:5])
+    found = roundtrip_diff(sheets)
+    # Only the upload times are joined to the lines.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    scanned = csv_scan(sheets.rows)
+    rebuilt = canonical_form(reconstruct_from_lines(coerce_types(scanned), sheets.files))
+    expected = outer_diff(canonicalize(scanned).drop("file_id", "line_no"), rebuilt)
+    assert {r.side for r in expected.collect()} == {"both", "left_only", "right_only"}
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
