@@ -9,9 +9,9 @@ from cellscope.operators.ingest import coerce_types, csv_scan, load_cell_counts,
 from cellscope.operators.quality import patient_conflicts as conflicts_of
 from cellscope.operators.quarantine import quarantine_load
 from cellscope.operators.ranking import number_rows
-from cellscope.operators.reconcile import canonical_form, canonicalize, outer_diff, reconstruct_from_lines
+from cellscope.operators.reconcile import canonical_form, canonicalize, outer_diff, reconstruct_from_lines, roundtrip_summary
 from cellscope.plans.verify import roundtrip_diff
-from cellscope.schema import POPULATIONS
+from cellscope.schema import INPUT_COLUMNS, POPULATIONS
 from cellscope.session import saved, shared_dir, tasks_for
 from cellscope.sources.tables import read_sheets
 from tests.conftest import data_root
@@ -113,3 +113,12 @@ def test_any_number_of_disagreeing_patients_is_compared_without_sending_them_to_
     expected = outer_diff(canonicalize(scanned).drop("file_id", "line_no"), rebuilt)
     assert {r.side for r in expected.collect()} == {"both", "left_only", "right_only"}
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_verdict_needs_no_patients_at_every_task(spark):
+    # Made-up lines: the second one gives patient u another age, so its rebuilt row differs.
+    fields = {c: "1" for c in INPUT_COLUMNS} | {"subject": "u"}
+    lines = [(1, i, 0, fields | {"sample": f"s{i}", "age": age}) for i, age in ((2, "50"), (3, "51"), (4, "50"))]
+    verdict = roundtrip_summary(roundtrip_diff(sheet_tables(spark, [(1, "s/p/1.csv", "", 0)], lines)))
+    assert verdict._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert tuple(verdict.first()) == (3, 3, 1, 1, False)
